@@ -166,3 +166,11 @@ WITH r AS (SELECT DISTINCT 's' AS src, log_id, mid, uid, ts FROM startup_logs WH
            FROM r GROUP BY mid)
 SELECT g.*, lv.last_vs FROM g LEFT JOIN lv USING (mid)
 """
+
+DAU_TABLE_SQL = """
+WITH r AS (SELECT DISTINCT * FROM startup_logs WHERE mid IS NOT NULL),
+k AS (SELECT *, CAST(epoch_ms(ts) AS DATE) AS log_date,
+             row_number() OVER (PARTITION BY CAST(epoch_ms(ts) AS DATE), mid ORDER BY ts, log_id) AS rn FROM r)
+SELECT log_date, mid, strftime(epoch_ms(ts), '%H') AS log_hour, ts, log_id, uid, appid, area, os, ch, vs
+FROM k WHERE rn = 1
+"""

@@ -99,3 +99,19 @@ WITH e AS (SELECT DISTINCT log_id, ts, uid, mid FROM event_logs
                   COUNT(*) AS claims, list_sort(list(DISTINCT mid)) AS mids FROM e GROUP BY 1, 2)
 SELECT * FROM g WHERE devices >= 3
 """
+
+EVENTS_PER_MINUTE_SQL = """
+WITH e AS (SELECT DISTINCT log_id, ts, evid, mid FROM event_logs)
+SELECT make_timestamp((ts // 60000) * 60000 * 1000) AS minute, evid, COUNT(*) AS events,
+       COUNT(DISTINCT mid) AS devices
+FROM e GROUP BY 1, 2
+"""
+
+ROLLING_ACTIVE_DEVICES_SQL = """
+WITH r AS (SELECT mid, uid, ts FROM startup_logs WHERE mid IS NOT NULL
+           UNION ALL SELECT mid, uid, ts FROM event_logs WHERE mid IS NOT NULL),
+x AS (SELECT r.*, (ts // 60000) * 60000 + 60000 * k AS end_ms FROM r, range(1, 6) t(k))
+SELECT make_timestamp(end_ms * 1000) AS window_end, COUNT(DISTINCT mid) AS devices,
+       COUNT(DISTINCT uid) AS accounts
+FROM x GROUP BY 1
+"""

@@ -148,3 +148,10 @@ SELECT id, 'bad_phone' FROM o
 UNION ALL
 SELECT id, 'no_province' FROM o WHERE province_id IS NULL
 """
+
+ORDERS_TABLE_SQL = PARSED_ORDERS_SQL + """
+SELECT id, user_id, province_id, order_status, payment_way,
+       CASE WHEN consignee_tel IS NOT NULL THEN '*******' || substring(consignee_tel, 8) END AS consignee_tel,
+       amount AS total_amount, ct AS create_time, day AS create_date, hour AS create_hour
+FROM d
+"""

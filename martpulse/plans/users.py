@@ -5,12 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martpulse.operators import users as ops
+from martpulse.session import new_run_dir
 from martpulse.sources.tables import read_table
 
 
+def write_user_dimension(users: DataFrame, path: str) -> None:
+    """Overwrite the user dimension table with the current version of each user."""
+    ops.latest_users(users).write.mode("overwrite").parquet(path)
+
+
 def latest_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current version of each user, as a typed dimension."""
-    return ops.latest_users(read_table(spark, data_dir, "user_info"))
+    """The current version of each user, as a typed dimension (written, then read back)."""
+    path = f"{new_run_dir(spark, 'user_dimension')}/users"
+    write_user_dimension(read_table(spark, data_dir, "user_info"), path)
+    return spark.read.parquet(path)
 
 
 def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
