@@ -34,3 +34,22 @@ def with_log_hour(df: DataFrame, ts: str = "ts", name: str = "hour") -> DataFram
 def clicked_flag(evid: str = "evid") -> F.Column:
     """True when an event is an item click; a NULL kind counts as not a click."""
     return F.coalesce(F.col(evid) == F.lit("clickItem"), F.lit(False))
+
+
+def global_positions(df: DataFrame, order: list, name: str = "position") -> DataFrame:
+    """Number the rows 1..n in ``order`` without moving them all into one task.
+
+    The frame is range-sorted; each sorted partition numbers its own rows, and
+    the row counts of the partitions before it (one small row per partition)
+    give its offset.
+    """
+    from pyspark.sql import Window
+
+    sorted_df = df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
+    local = sorted_df.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
+    counts = local.groupBy("_pid").agg(F.count("*").alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (local.join(offsets, "_pid")
+            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+            .drop("_pid", "_local", "_offset"))
