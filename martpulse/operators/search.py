@@ -34,7 +34,8 @@ def keyword_terms(spark: SparkSession, keyword: str | None) -> list[str]:
 
 
 def with_tokens(sales: DataFrame) -> DataFrame:
-    return sales.withColumn("tokens", tokens("sku_name"))
+    """Add the name's tokens; a missing name has none."""
+    return sales.withColumn("tokens", F.coalesce(tokens("sku_name"), F.array().cast("array<string>")))
 
 
 def hit_filter(terms: list[str]) -> F.Column:

@@ -69,7 +69,7 @@ DEFAULT_SEARCH_SQL = """
 , day AS (SELECT max(CAST(TRY_CAST(create_time AS TIMESTAMP) AS DATE)) AS d FROM order_info
           WHERE regexp_full_match(create_time, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')),
 kw AS (SELECT list_distinct({kw}) AS terms),
-docs AS (SELECT sale.*, {tok} AS tokens FROM sale, day WHERE sale.dt = day.d),
+docs AS (SELECT sale.*, coalesce({tok}, []::VARCHAR[]) AS tokens FROM sale, day WHERE sale.dt = day.d),
 hits AS (SELECT docs.* FROM docs, kw
          WHERE len(kw.terms) > 0 AND len(list_filter(kw.terms, lambda t: NOT list_contains(docs.tokens, t))) = 0)
 """.format(kw=_TOKENS.format(x="'" + DEFAULT_KEYWORD + "'"), tok=_TOKENS.format(x="sku_name"))
