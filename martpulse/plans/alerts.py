@@ -20,20 +20,23 @@ def coupon_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.coupon_alerts(read_table(spark, data_dir, "event_logs"))
 
 
-def _kept(spark: SparkSession, data_dir: str) -> DataFrame:
+def _kept(spark: SparkSession, data_dir: str):
     events = ops.distinct_device_events(read_table(spark, data_dir, "event_logs"))
-    return ops.kept_alerts(events)
+    kept = ops.kept_alerts(events)
+    return kept, ops.alert_accounts(kept, events)
 
 
 def alert_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts raised, devices alerted and accounts named, per day."""
-    return ops.alert_daily_summary(_kept(spark, data_dir))
+    kept, named = _kept(spark, data_dir)
+    return ops.alert_daily_summary(kept, named)
 
 
 def alerted_account_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts named in alerts with their current level and gender."""
     profiles = latest_users(read_table(spark, data_dir, "user_info"))
-    return ops.alerted_account_profiles(_kept(spark, data_dir), profiles)
+    _, named = _kept(spark, data_dir)
+    return ops.alerted_account_profiles(named, profiles)
 
 
 # Reference SQL (DuckDB, one view per input table) stating what each query returns.

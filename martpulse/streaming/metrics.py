@@ -1,7 +1,8 @@
 """Per-batch counts of the daily-active-device and coupon-alert jobs.
 
 Rows read come from each query's progress reports; rows left after dedup and
-rows stored are written by the jobs themselves, one metrics row per batch.
+rows stored are written by the jobs themselves, one metrics row per batch. For
+the alert job these are the windows updated and the windows alerting in the batch.
 """
 
 from __future__ import annotations
@@ -35,7 +36,8 @@ def batch_metrics(spark: SparkSession, data_dir: str, files_per_batch: int | Non
     dau, alerts = JobPaths(f"{root}/dau"), JobPaths(f"{root}/alerts")
     q1 = run_to_end(start_dau_job(
         spark, read_stream(spark, data_dir, "startup_logs", files_per_batch), dau))
-    q2 = run_to_end(start_coupon_alert_job(
-        spark, read_stream(spark, data_dir, "event_logs", files_per_batch), alerts))
+    q2, q3 = start_coupon_alert_job(spark, read_stream(spark, data_dir, "event_logs", files_per_batch), alerts)
+    run_to_end(q2)
+    run_to_end(q3)
     return (job_metrics(spark, q1, dau, "dau_job")
             .unionByName(job_metrics(spark, q2, alerts, "coupon_alert_job")))
