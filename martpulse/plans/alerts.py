@@ -28,8 +28,8 @@ def _kept(spark: SparkSession, data_dir: str):
 
 def alert_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts raised, devices alerted and accounts named, per day."""
-    kept, named = _kept(spark, data_dir)
-    return ops.alert_daily_summary(kept, named)
+    _, named = _kept(spark, data_dir)
+    return ops.alert_daily_summary(named)
 
 
 def alerted_account_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
