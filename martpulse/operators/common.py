@@ -11,15 +11,19 @@ from martpulse.functions.time import epoch_ms_day, epoch_ms_hour
 def once(df: DataFrame, key: str | list[str], cluster_by: str | None = None) -> DataFrame:
     """Keep one row per message key; repeated deliveries are identical copies.
 
-    With ``cluster_by`` (a column the copies share) the rows are hash-partitioned
-    on it first, so a following join or aggregate on that column reuses the
-    partitioning instead of shuffling again.
+    Because copies agree on every column, a distinct over the projected columns
+    (which must include ``key``) drops them; it runs as a hash aggregate with
+    map-side partial aggregation. With ``cluster_by`` (a column the copies
+    share) the rows are hash-partitioned on it first, so a following join or
+    aggregate on that column reuses the partitioning instead of shuffling again.
     """
     keys = [key] if isinstance(key, str) else list(key)
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"message key columns {missing} are not in the projection")
     if cluster_by:
         df = df.repartition(cluster_by)
-        keys = [cluster_by] + [k for k in keys if k != cluster_by]
-    return df.dropDuplicates(keys)
+    return df.distinct()
 
 
 def with_log_day(df: DataFrame, ts: str = "ts", name: str = "day") -> DataFrame:

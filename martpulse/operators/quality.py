@@ -45,7 +45,7 @@ def lateness(logs: DataFrame, block: int = 1 << 20) -> DataFrame:
     block gives the running maximum there, and a running maximum over the block
     maxima (one row per block) carries it across blocks.
     """
-    rows = (logs.select("log_id", "ts").dropDuplicates(["log_id"])
+    rows = (logs.select("log_id", "ts").distinct()
             .withColumn("block", F.floor(F.col("log_id") / F.lit(block))))
     inside = Window.partitionBy("block").orderBy("log_id").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("prev_in_block", F.max("ts").over(inside))

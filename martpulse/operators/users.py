@@ -28,7 +28,7 @@ def latest_users(user_info: DataFrame) -> DataFrame:
 def _versions(user_info: DataFrame, *cols: str) -> DataFrame:
     """Distinct (id, seq) versions, hash-partitioned by id for the window that follows."""
     return (user_info.select("id", "seq", "change_ts", *cols)
-            .repartition("id").dropDuplicates(["id", "seq"]))
+            .repartition("id").distinct())
 
 
 def user_history(user_info: DataFrame) -> DataFrame:
