@@ -32,7 +32,7 @@ def account_device_edges(startup_logs: DataFrame, event_logs: DataFrame) -> tupl
     return accounts, edges
 
 
-def connected_components(accounts: DataFrame, edges: DataFrame, checkpoint_every: int = 1) -> DataFrame:
+def connected_components(accounts: DataFrame, edges: DataFrame, checkpoint_every: int = 2) -> DataFrame:
     """Label every account with the smallest account id of its component.
 
     Labels flow account -> device -> account (each device takes the smallest
@@ -40,6 +40,7 @@ def connected_components(accounts: DataFrame, edges: DataFrame, checkpoint_every
     round also jumps every label to its own label's label, which shortens long
     chains, so the number of rounds grows with the log of the diameter.
     """
+    edges = _cut(edges.select("uid", "mid"))
     labels = _cut(accounts.select("uid", F.col("uid").alias("label")))
     rounds = 0
     while True:
@@ -62,6 +63,7 @@ def connected_components(accounts: DataFrame, edges: DataFrame, checkpoint_every
 def account_components(startup_logs: DataFrame, event_logs: DataFrame) -> DataFrame:
     """One row per account: its component (smallest uid), and the component's account and device counts."""
     accounts, edges = account_device_edges(startup_logs, event_logs)
+    edges = _cut(edges)
     labels = connected_components(accounts, edges)
     sizes = labels.groupBy(F.col("label").alias("component")).agg(F.count("*").alias("accounts"))
     devices = (edges.join(labels, "uid").select("mid", F.col("label").alias("component")).distinct()
