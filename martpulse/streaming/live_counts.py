@@ -4,6 +4,11 @@ Both are watermarked window aggregations in update mode: every micro-batch
 emits the windows it changed, stored as versions keyed by window, so the
 newest version of a window is its count so far and, once the watermark passes
 it, its final count. Late rows within the watermark count in their own window.
+
+Distinct counts keep sets in the state store. A busy window would put one huge
+set under one key, so each set is split by a hash of its values into
+``buckets`` parts: the parts hold disjoint values, their sizes add up to the
+exact distinct count, and a window's state is spread over as many tasks.
 """
 
 from __future__ import annotations
@@ -16,28 +21,40 @@ from martpulse.sources.sinks import latest_versions, read_versions, table_exists
 from martpulse.sources.tables import read_stream
 from martpulse.streaming.runner import JobPaths, run_to_end, start
 
+BUCKETS = 16
+
+
+def _bucket(c: str, buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(c)), F.lit(buckets))
+
 
-def minute_counts(events: DataFrame, late: str = "1 hour") -> DataFrame:
-    """Per one-minute window of event time and event kind: events and distinct devices."""
+def minute_counts(events: DataFrame, late: str = "1 hour", buckets: int = BUCKETS) -> DataFrame:
+    """Per one-minute window, event kind and device bucket: events and distinct devices."""
     rows = (events.withColumn("event_time", F.timestamp_millis("ts"))
             .withWatermark("event_time", late)
             .dropDuplicatesWithinWatermark(["log_id"]))
-    return (rows.groupBy(F.window("event_time", "1 minute").alias("w"), "evid")
+    return (rows.groupBy(F.window("event_time", "1 minute").alias("w"), "evid",
+                         _bucket("mid", buckets).alias("bucket"))
             .agg(F.count("*").alias("events"), F.size(F.collect_set("mid")).cast("long").alias("devices"))
-            .select(F.col("w.start").alias("minute"), "evid", "events", "devices"))
+            .select(F.col("w.start").alias("minute"), "evid", "bucket", "events", "devices"))
 
 
-def rolling_devices(starts: DataFrame, events: DataFrame, late: str = "1 hour") -> DataFrame:
-    """Per five-minute window ending on each minute: distinct devices and accounts."""
+def rolling_devices(starts: DataFrame, events: DataFrame, late: str = "1 hour",
+                    buckets: int = BUCKETS) -> DataFrame:
+    """Per five-minute window ending on each minute and value bucket: distinct devices and accounts."""
     pick = ["mid", "uid", "ts"]
     rows = (starts.select(*pick).unionByName(events.select(*pick))
             .where(F.col("mid").isNotNull())
             .withColumn("event_time", F.timestamp_millis("ts"))
             .withWatermark("event_time", late))
-    return (rows.groupBy(F.window("event_time", "5 minutes", "1 minute").alias("w"))
-            .agg(F.size(F.collect_set("mid")).cast("long").alias("devices"),
-                 F.size(F.collect_set("uid")).cast("long").alias("accounts"))
-            .select(F.col("w.end").alias("window_end"), "devices", "accounts"))
+    values = rows.select("event_time", F.explode(F.array(
+        F.struct(F.lit("devices").alias("kind"), F.col("mid").alias("value")),
+        F.struct(F.lit("accounts").alias("kind"), F.col("uid").alias("value")))).alias("v"))
+    values = values.select("event_time", "v.kind", "v.value").where(F.col("value").isNotNull())
+    return (values.groupBy(F.window("event_time", "5 minutes", "1 minute").alias("w"), "kind",
+                           _bucket("value", buckets).alias("bucket"))
+            .agg(F.size(F.collect_set("value")).cast("long").alias("n"))
+            .select(F.col("w.end").alias("window_end"), "kind", "bucket", "n"))
 
 
 def _start_versioned(counts: DataFrame, paths: JobPaths, trigger: str | None):
@@ -56,14 +73,28 @@ def start_rolling_active_devices(spark: SparkSession, starts: DataFrame, events:
     return _start_versioned(rolling_devices(starts, events), paths, trigger)
 
 
+def read_minute_counts(spark: SparkSession, table: str) -> DataFrame:
+    """Events and distinct devices per minute and event kind, from the newest bucket versions."""
+    parts = latest_versions(read_versions(spark, table), ["minute", "evid", "bucket"])
+    return (parts.groupBy("minute", "evid")
+            .agg(F.sum("events").alias("events"), F.sum("devices").alias("devices")))
+
+
+def read_rolling_devices(spark: SparkSession, table: str) -> DataFrame:
+    """Distinct devices and accounts per window end, from the newest bucket versions."""
+    parts = latest_versions(read_versions(spark, table), ["window_end", "kind", "bucket"])
+    return (parts.groupBy("window_end")
+            .agg(F.sum(F.when(F.col("kind") == "devices", F.col("n")).otherwise(0)).alias("devices"),
+                 F.sum(F.when(F.col("kind") == "accounts", F.col("n")).otherwise(0)).alias("accounts")))
+
+
 def events_per_minute_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the per-minute counter over the event stream and return its table."""
     paths = JobPaths(new_run_dir(spark, "events_per_minute"))
     run_to_end(start_events_per_minute(spark, read_stream(spark, data_dir, "event_logs"), paths))
     if not table_exists(spark, paths.table):
         return spark.createDataFrame([], "minute timestamp, evid string, events bigint, devices bigint")
-    return (latest_versions(read_versions(spark, paths.table), ["minute", "evid"])
-            .select("minute", "evid", "events", "devices"))
+    return read_minute_counts(spark, paths.table).select("minute", "evid", "events", "devices")
 
 
 def rolling_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,5 +105,4 @@ def rolling_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
         paths))
     if not table_exists(spark, paths.table):
         return spark.createDataFrame([], "window_end timestamp, devices bigint, accounts bigint")
-    return (latest_versions(read_versions(spark, paths.table), ["window_end"])
-            .select("window_end", "devices", "accounts"))
+    return read_rolling_devices(spark, paths.table).select("window_end", "devices", "accounts")
