@@ -193,3 +193,25 @@ def test_change_routing(spark):
                  for r in routed)
     rec = json.dumps({"id": "1", "note": None}, sort_keys=True)
     assert got == [(1, 1, "order", rec), (2, 1, "user", rec), (2, 2, "user", rec), (7, 2, "order_detail", rec)]
+
+
+def test_exclude_seen_devices(spark):
+    starts = spark.createDataFrame([("2019-08-25", "m1"), ("2019-08-25", "m2"), ("2019-08-26", "m1")],
+                                   "day string, mid string").withColumn("day", F.col("day").cast("date"))
+    seen = spark.createDataFrame([("2019-08-25", "m1")], "day string, mid string") \
+        .withColumn("day", F.col("day").cast("date"))
+    left = sorted((r["day"].isoformat(), r["mid"]) for r in activity.exclude_seen_devices(starts, seen).collect())
+    assert left == [("2019-08-25", "m2"), ("2019-08-26", "m1")]
+
+
+def test_scan_day_prunes_partitions(spark, tmp_path):
+    from martpulse.sources.sinks import scan_day, write_version
+    rows = spark.createDataFrame([("2019-08-25", 1), ("2019-08-26", 2)], "day string, n int") \
+        .withColumn("day", F.col("day").cast("date"))
+    table = str(tmp_path / "t")
+    write_version(rows, table, 0, partition_by=["day"])
+    write_version(rows, table, 0, partition_by=["day"])  # a retried batch replaces its own version
+    df = scan_day(spark, table, "2019-08-26")
+    assert [r["n"] for r in df.collect()] == [2]
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
