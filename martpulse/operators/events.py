@@ -66,6 +66,15 @@ def page_moves(event_logs: DataFrame) -> DataFrame:
     return once(moves.select("log_id", "pgid", "npgid", "mid"), "log_id")
 
 
+def page_views_daily(event_logs: DataFrame) -> DataFrame:
+    """Per day and page: events on the page, distinct devices, and moves to another page."""
+    rows = _events(event_logs.where(F.col("pgid").isNotNull()), "pgid", "npgid", "mid")
+    leaves = F.col("npgid").isNotNull() & (F.col("npgid") != F.col("pgid"))
+    return (rows.groupBy("day", "pgid")
+            .agg(F.count("*").alias("views"), F.count_distinct("mid").alias("devices"),
+                 F.count_if(leaves).alias("exits")))
+
+
 def page_transitions(event_logs: DataFrame) -> DataFrame:
     """Edge list of the navigation graph: moves, devices and share of the source page's moves."""
     edges = (page_moves(event_logs).groupBy("pgid", "npgid")

@@ -32,6 +32,11 @@ def approx_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.approx_top_items(_events(spark, data_dir))
 
 
+def page_views_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views, devices and exits per page and day."""
+    return ops.page_views_daily(_events(spark, data_dir))
+
+
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page-to-next-page moves, the navigation graph's edge list."""
     return ops.page_transitions(_events(spark, data_dir))
@@ -76,6 +81,13 @@ WITH c AS (SELECT DISTINCT log_id, ts, itemid, mid FROM event_logs
 SELECT day, rank, itemid, clicks, devices FROM r WHERE rank <= 10
 """
 
+PAGE_VIEWS_DAILY_SQL = """
+WITH e AS (SELECT DISTINCT log_id, ts, pgid, npgid, mid FROM event_logs WHERE pgid IS NOT NULL)
+SELECT CAST(epoch_ms(ts) AS DATE) AS day, pgid, COUNT(*) AS views, COUNT(DISTINCT mid) AS devices,
+       COUNT(*) FILTER (WHERE npgid IS NOT NULL AND npgid <> pgid) AS exits
+FROM e GROUP BY 1, 2
+"""
+
 PAGE_TRANSITIONS_SQL = """
 WITH e AS (SELECT DISTINCT log_id, pgid, npgid, mid FROM event_logs
            WHERE pgid IS NOT NULL AND npgid IS NOT NULL),
