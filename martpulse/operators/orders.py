@@ -79,7 +79,7 @@ def average_order_value_daily(order_info: DataFrame) -> DataFrame:
     return (_dated(order_info).where(F.col("amount").isNotNull())
             .groupBy(F.col("create_date").alias("day"))
             .agg(F.count("*").alias("orders"),
-                 F.avg("amount").cast("double").alias("avg_amount"),
+                 F.avg(F.col("amount").cast("double")).alias("avg_amount"),
                  F.min("amount").alias("min_amount"), F.max("amount").alias("max_amount")))
 
 
