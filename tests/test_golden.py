@@ -215,3 +215,14 @@ def test_scan_day_prunes_partitions(spark, tmp_path):
     assert [r["n"] for r in df.collect()] == [2]
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan
+
+
+def test_compaction_keeps_the_newest_version(spark, tmp_path):
+    from martpulse.sources.sinks import compact_versions, write_version
+    table = str(tmp_path / "orders")
+    first = spark.createDataFrame([("o1", 1), ("o2", 5)], "id string, amount int")
+    second = spark.createDataFrame([("o1", 2)], "id string, amount int")
+    write_version(first, table, 0)
+    write_version(second, table, 1)
+    compacted = compact_versions(spark, table, ["id"], str(tmp_path / "compact"))
+    assert sorted((r["id"], r["amount"]) for r in compacted.collect()) == [("o1", 2), ("o2", 5)]
