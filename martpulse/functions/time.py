@@ -35,6 +35,27 @@ def epoch_ms_hour(ts: Column | str, offset_hours: int = 0) -> Column:
     return F.lpad(hour.cast("string"), 2, "0")
 
 
+def epoch_ms_local(ts: Column | str, tz: str) -> Column:
+    """Epoch milliseconds as the wall-clock time (TIMESTAMP_NTZ) in zone ``tz``.
+
+    The UTC wall clock is built from the epoch by interval arithmetic and then
+    converted, so the result does not depend on the session time zone.
+    """
+    utc_wall = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(
+        secs=(_col(ts) / F.lit(1000)).cast("decimal(18,6)"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)
+
+
+def log_day(ts: Column | str, tz: str = "UTC") -> Column:
+    """The calendar date of epoch milliseconds in zone ``tz`` (UTC by integer arithmetic)."""
+    return epoch_ms_day(ts) if tz == "UTC" else epoch_ms_local(ts, tz).cast("date")
+
+
+def log_hour(ts: Column | str, tz: str = "UTC") -> Column:
+    """The two-digit hour of epoch milliseconds in zone ``tz``."""
+    return epoch_ms_hour(ts) if tz == "UTC" else F.date_format(epoch_ms_local(ts, tz), "HH")
+
+
 def epoch_ms_timestamp(ts: Column | str) -> Column:
     """Epoch milliseconds as a timestamp (an instant)."""
     return F.timestamp_millis(_col(ts))

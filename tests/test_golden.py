@@ -226,3 +226,14 @@ def test_compaction_keeps_the_newest_version(spark, tmp_path):
     write_version(second, table, 1)
     compacted = compact_versions(spark, table, ["id"], str(tmp_path / "compact"))
     assert sorted((r["id"], r["amount"]) for r in compacted.collect()) == [("o1", 2), ("o2", 5)]
+
+
+def test_dau_in_a_local_time_zone(spark):
+    # the golden starts of test_dau_keeps_first_start_per_device_and_day, as Asia/Shanghai wall clock
+    rows = [dict(log_id=i, mid=m, uid=u, type="startup", ts=epoch_ms(t) - 8 * 3_600_000) for i, m, u, t in DAU_ROWS]
+    starts = frame(spark, "startup_logs", rows)
+    hourly = {(r["day"].isoformat(), r["hour"]): r["devices"]
+              for r in activity.dau_hourly(starts, tz="Asia/Shanghai").collect()}
+    assert hourly == {("2019-08-25", "09"): 2, ("2019-08-25", "23"): 1, ("2019-08-26", "00"): 1}
+    new = {r["day"].isoformat(): r["new_devices"] for r in activity.new_devices_daily(starts, tz="Asia/Shanghai").collect()}
+    assert new == {"2019-08-25": 3, "2019-08-26": 0}
