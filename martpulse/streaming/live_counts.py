@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from martpulse.session import new_run_dir
 from martpulse.sources.sinks import latest_versions, read_versions, table_exists, write_version
 from martpulse.sources.tables import read_stream
-from martpulse.streaming.runner import JobPaths, run_to_end, start
+from martpulse.streaming.runner import JobPaths, state_partitions, run_to_end, start
 
 BUCKETS = 16
 
@@ -91,7 +91,8 @@ def read_rolling_devices(spark: SparkSession, table: str) -> DataFrame:
 def events_per_minute_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the per-minute counter over the event stream and return its table."""
     paths = JobPaths(new_run_dir(spark, "events_per_minute"))
-    run_to_end(start_events_per_minute(spark, read_stream(spark, data_dir, "event_logs"), paths))
+    with state_partitions(spark):
+        run_to_end(start_events_per_minute(spark, read_stream(spark, data_dir, "event_logs"), paths))
     if not table_exists(spark, paths.table):
         return spark.createDataFrame([], "minute timestamp, evid string, events bigint, devices bigint")
     return read_minute_counts(spark, paths.table).select("minute", "evid", "events", "devices")
@@ -100,9 +101,10 @@ def events_per_minute_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the rolling five-minute device counter over both log streams."""
     paths = JobPaths(new_run_dir(spark, "rolling_active_devices"))
-    run_to_end(start_rolling_active_devices(
-        spark, read_stream(spark, data_dir, "startup_logs"), read_stream(spark, data_dir, "event_logs"),
-        paths))
+    with state_partitions(spark):
+        run_to_end(start_rolling_active_devices(
+            spark, read_stream(spark, data_dir, "startup_logs"), read_stream(spark, data_dir, "event_logs"),
+            paths))
     if not table_exists(spark, paths.table):
         return spark.createDataFrame([], "window_end timestamp, devices bigint, accounts bigint")
     return read_rolling_devices(spark, paths.table).select("window_end", "devices", "accounts")

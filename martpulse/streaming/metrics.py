@@ -15,7 +15,7 @@ from martpulse.sources.sinks import latest_versions, read_versions, table_exists
 from martpulse.sources.tables import read_stream
 from martpulse.streaming.coupon_alert_job import start_coupon_alert_job
 from martpulse.streaming.dau_job import start_dau_job
-from martpulse.streaming.runner import JobPaths, progress_rows, run_to_end
+from martpulse.streaming.runner import JobPaths, state_partitions, progress_rows, run_to_end
 
 
 def job_metrics(spark: SparkSession, query, paths: JobPaths, job: str) -> DataFrame:
@@ -34,10 +34,12 @@ def batch_metrics(spark: SparkSession, data_dir: str, files_per_batch: int | Non
     """Run both jobs over their streams and report rows read, deduplicated and stored per batch."""
     root = new_run_dir(spark, "batch_metrics")
     dau, alerts = JobPaths(f"{root}/dau"), JobPaths(f"{root}/alerts")
-    q1 = run_to_end(start_dau_job(
-        spark, read_stream(spark, data_dir, "startup_logs", files_per_batch), dau))
-    q2, q3 = start_coupon_alert_job(spark, read_stream(spark, data_dir, "event_logs", files_per_batch), alerts)
-    run_to_end(q2)
-    run_to_end(q3)
+    with state_partitions(spark):
+        q1 = run_to_end(start_dau_job(
+            spark, read_stream(spark, data_dir, "startup_logs", files_per_batch), dau))
+        q2, q3 = start_coupon_alert_job(spark, read_stream(spark, data_dir, "event_logs", files_per_batch),
+                                        alerts)
+        run_to_end(q2)
+        run_to_end(q3)
     return (job_metrics(spark, q1, dau, "dau_job")
             .unionByName(job_metrics(spark, q2, alerts, "coupon_alert_job")))
