@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martpulse.operators.common import global_positions
-from martpulse.session import work_root
+from martpulse.session import partitions_for, shuffle_partitions, work_root
 
 DAMPING = 0.85
 
@@ -33,6 +33,14 @@ def account_device_edges(startup_logs: DataFrame, event_logs: DataFrame) -> tupl
 
 
 def connected_components(accounts: DataFrame, edges: DataFrame, checkpoint_every: int = 2) -> DataFrame:
+    """Component labels (uid, label) of an account-device graph; see ``_propagate_labels``."""
+    edges = _cut(edges.select("uid", "mid"))
+    parts = partitions_for(edges.count())
+    with shuffle_partitions(edges.sparkSession, parts):
+        return _propagate_labels(accounts, edges.coalesce(parts), checkpoint_every)
+
+
+def _propagate_labels(accounts: DataFrame, edges: DataFrame, checkpoint_every: int) -> DataFrame:
     """Label every account with the smallest account id of its component.
 
     Labels flow account -> device -> account (each device takes the smallest
@@ -40,7 +48,6 @@ def connected_components(accounts: DataFrame, edges: DataFrame, checkpoint_every
     round also jumps every label to its own label's label, which shortens long
     chains, so the number of rounds grows with the log of the diameter.
     """
-    edges = _cut(edges.select("uid", "mid"))
     labels = _cut(accounts.select("uid", F.col("uid").alias("label")))
     rounds = 0
     while True:
@@ -64,7 +71,10 @@ def account_components(startup_logs: DataFrame, event_logs: DataFrame) -> DataFr
     """One row per account: its component (smallest uid), and the component's account and device counts."""
     accounts, edges = account_device_edges(startup_logs, event_logs)
     edges = _cut(edges)
-    labels = connected_components(accounts, edges)
+    parts = partitions_for(edges.count())
+    with shuffle_partitions(edges.sparkSession, parts):
+        edges = edges.coalesce(parts)
+        labels = _cut(_propagate_labels(accounts, edges, checkpoint_every=2))
     sizes = labels.groupBy(F.col("label").alias("component")).agg(F.count("*").alias("accounts"))
     devices = (edges.join(labels, "uid").select("mid", F.col("label").alias("component")).distinct()
                .groupBy("component").agg(F.count("*").alias("devices")))
@@ -101,13 +111,20 @@ def page_rank(edges: DataFrame, damping: float = DAMPING, precision: float = 1e-
     estimated remaining L1 error falls below ``precision`` times that bound.
     """
     spark: SparkSession = edges.sparkSession
+    edges = _cut(edges.select("src", "dst", "weight"))
+    parts = partitions_for(edges.count())
+    with shuffle_partitions(spark, parts):
+        return _page_rank(spark, edges.coalesce(parts), damping, precision, rounds_per_check)
+
+
+def _page_rank(spark: SparkSession, edges: DataFrame, damping: float, precision: float,
+               rounds_per_check: int) -> DataFrame:
     nodes = (edges.select(F.col("src").alias("page")).unionByName(edges.select(F.col("dst").alias("page")))
              .distinct())
     nodes = _cut(nodes)
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "page string, rank double, position int")
-    tolerance = precision * (1 - damping) / n
     virtual = "\u0000dangling"
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("total"))
     links = (edges.join(out_weight, "src")
@@ -116,6 +133,12 @@ def page_rank(edges: DataFrame, damping: float = DAMPING, precision: float = 1e-
                 .select(F.col("page").alias("src"), F.lit(virtual).alias("dst"), F.lit(1.0).alias("p")))
     spread = nodes.select(F.lit(virtual).alias("src"), F.col("page").alias("dst"), F.lit(1.0 / n).alias("p"))
     matrix = _cut(links.unionByName(dangling).unionByName(spread))
+    return _iterate_ranks(spark, nodes, matrix, n, damping, precision, rounds_per_check, virtual)
+
+
+def _iterate_ranks(spark: SparkSession, nodes: DataFrame, matrix: DataFrame, n: int, damping: float,
+                   precision: float, rounds_per_check: int, virtual: str) -> DataFrame:
+    tolerance = precision * (1 - damping) / n
     ranks = nodes.select("page", F.lit(1.0 / n).alias("rank")).unionByName(
         spark.createDataFrame([(virtual, 0.0)], "page string, rank double"))
     ranks = _cut(ranks)

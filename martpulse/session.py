@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -57,3 +59,20 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, partitions: int):
+    """Run a block with ``partitions`` shuffle partitions; the session value is restored after."""
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(max(1, int(partitions))))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def partitions_for(rows: int, rows_per_partition: int = 1_000_000) -> int:
+    """About one partition per ``rows_per_partition`` rows, at least one."""
+    return max(1, math.ceil(rows / rows_per_partition))
