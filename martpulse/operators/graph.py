@@ -61,7 +61,7 @@ def _propagate_labels(accounts: DataFrame, edges: DataFrame, checkpoint_every: i
                   .select("uid", F.least("label", F.coalesce("jump", "label")).alias("label")))
         new = _cut(jumped) if rounds % checkpoint_every == 0 else jumped
         changed = (new.join(labels.withColumnRenamed("label", "old"), "uid")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
+                   .where(F.col("label") != F.col("old")).count())
         labels = new
         if changed == 0:
             return labels
