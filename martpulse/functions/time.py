@@ -56,11 +56,6 @@ def log_hour(ts: Column | str, tz: str = "UTC") -> Column:
     return epoch_ms_hour(ts) if tz == "UTC" else F.date_format(epoch_ms_local(ts, tz), "HH")
 
 
-def epoch_ms_timestamp(ts: Column | str) -> Column:
-    """Epoch milliseconds as a timestamp (an instant)."""
-    return F.timestamp_millis(_col(ts))
-
-
 def timestamp_day(ts: Column | str) -> Column:
     """The UTC date of a timestamp, independent of the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / (MS_PER_DAY * 1000)).cast("int"))

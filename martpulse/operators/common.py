@@ -1,12 +1,10 @@
-"""Small helpers shared by the operators: dedup of repeated deliveries and log days."""
+"""Small helpers shared by the operators: dedup of repeated deliveries, click flags, positions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martpulse.functions.time import epoch_ms_day, epoch_ms_hour
-
 
 def once(df: DataFrame, key: str | list[str], cluster_by: str | None = None) -> DataFrame:
     """Keep one row per message key; repeated deliveries are identical copies.
@@ -26,15 +24,6 @@ def once(df: DataFrame, key: str | list[str], cluster_by: str | None = None) ->
     return df.distinct()
 
 
-def with_log_day(df: DataFrame, ts: str = "ts", name: str = "day") -> DataFrame:
-    """Add the UTC date of the epoch-millisecond column ``ts``."""
-    return df.withColumn(name, epoch_ms_day(ts))
-
-
-def with_log_hour(df: DataFrame, ts: str = "ts", name: str = "hour") -> DataFrame:
-    return df.withColumn(name, epoch_ms_hour(ts))
-
-
 def clicked_flag(evid: str = "evid") -> F.Column:
     """True when an event is an item click; a NULL kind counts as not a click."""
     return F.coalesce(F.col(evid) == F.lit("clickItem"), F.lit(False))
