@@ -13,13 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martpulse.llm.frames import let, shingle_hashes, written
+from martpulse.llm.frames import let, sent_if_small, shingle_hashes, written
 
 SHINGLE = 5
 SIMILARITY = 0.8
 #: Bits in which the fingerprints of a window and an item may differ.
 RADIUS = 15
-#: Rows of item shingles that may be sent to every task, 24 bytes each; more are joined by a shuffle.
+#: Rows of item shingles or windows that may be sent to every task, under 50 bytes each; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
 
@@ -63,9 +63,7 @@ def benchmark_items(benchmark: DataFrame) -> DataFrame:
 
 def _windows(documents: DataFrame, items: DataFrame) -> DataFrame:
     """(doc_id, start, size): where a shared shingle puts the start of an item-sized window."""
-    keys = items.select("size", F.posexplode("hashes").alias("at", "hash")).distinct()
-    if keys.count() <= BROADCAST_ROWS:
-        keys = F.broadcast(keys)
+    keys = sent_if_small(items.select("size", F.posexplode("hashes").alias("at", "hash")).distinct(), BROADCAST_ROWS)
     hashes = let(_normal_words(F.col("text")), lambda w: F.when(F.size(w) > 0, shingle_hashes(w, SHINGLE)))
     return (documents.select("doc_id", F.posexplode(hashes).alias("place", "hash")).join(keys, "hash")
             .select("doc_id", (F.col("place") - F.col("at")).alias("start"), "size").distinct())
@@ -81,8 +79,9 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, similarity: float =
     the window's first word, from 0. Repeated rows give one result.
     """
     items = written(benchmark_items(benchmark), "benchmark")
-    windows = written(_windows(documents, items), "windows")
-    starts = windows.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set(F.struct("start", "size")).alias("at"))
+    windows = _windows(documents, items).groupBy(F.col("doc_id").alias("_doc")).agg(
+        F.collect_set(F.struct("start", "size")).alias("at"))
+    starts = sent_if_small(written(windows, "windows"), BROADCAST_ROWS)
     passages = (documents.select("doc_id", "text").join(starts, F.col("doc_id") == F.col("_doc"))
                 .select("doc_id", "at", let(_normal_words(F.col("text")), lambda w: shingle_hashes(w, SHINGLE))
                         .alias("all"))

@@ -40,6 +40,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sent_if_small(df: DataFrame, rows: int) -> DataFrame:
+    """Mark a written table for sending to every task if it has at most ``rows`` rows; a larger one is shuffled."""
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def block_starts(df: DataFrame, key: str, blocks: int) -> list[int]:
     """Existing values of a whole-number key that cut its rows into about ``blocks`` equal runs."""
     shares = [i / blocks for i in range(blocks)]
