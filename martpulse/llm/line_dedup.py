@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martpulse.llm.frames import let, words, written
+from martpulse.llm.frames import let, sent_if_small, words, written
 
 #: Leading tokens that choose a leaf, after the number of tokens.
 DEPTH = 3
@@ -21,6 +21,8 @@ DEPTH = 3
 MIN_TEXTS = 10
 #: Least share of fixed positions in a template.
 FIXED = 0.6
+#: Leaves that may be sent to every task, 8 bytes each; more are joined by a shuffle of their lines.
+BROADCAST_ROWS = 1_000_000
 FIELD = r"(?<!\S)[^\s\d]*+\d\S*"
 
 
@@ -48,7 +50,7 @@ def _recurring(lines: DataFrame, by: str, min_texts: int) -> DataFrame:
 def _generalised(documents: DataFrame, lines: DataFrame, known: DataFrame, min_texts: int) -> DataFrame:
     """(doc_id, text_id, line, template) of lines whose template has variable fields without digits."""
     rest = lines.join(known, "template", "left_anti")
-    leaves = _recurring(rest, "leaf", min_texts).select("leaf")
+    leaves = sent_if_small(written(_recurring(rest, "leaf", min_texts).select("leaf"), "leaves"), BROADCAST_ROWS)
     rest = (_lines(documents).join(leaves, "leaf").withColumn("template", F.xxhash64("tokens"))
             .join(known, "template", "left_anti"))
     rest = written(rest.select("doc_id", "text_id", "line", "leaf", "tokens"), "leaf-lines")
