@@ -143,8 +143,8 @@ def repeated_windows(documents: DataFrame, found: DataFrame) -> DataFrame:
     held = (rows.join(first, ["doc_id", "text_id"]).join(recurring, "phrase")
             .groupBy("doc_id").agg(F.collect_set("phrase").alias("phrases")))
     places = written(windows(documents.join(held, "doc_id")), "text-windows")
-    earliest = (places.groupBy("h1", "h2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                .where("first < last").drop("last"))
+    earliest = written(places.groupBy("h1", "h2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                       .where("first < last").drop("last"), "earliest")  # a join of two written sides can split hot keys
     return (places.join(earliest, ["h1", "h2"]).where(F.col("doc_id") > F.col("first"))
             .groupBy("doc_id").agg(F.collect_set("start").alias("starts")))
 
