@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import os
 import tempfile
 import uuid
 from contextlib import contextmanager
@@ -54,11 +53,8 @@ def work_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the work root for one run of job ``name``."""
-    path = f"{work_root(spark)}/martpulse/{name}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """The path of a fresh folder for one run of job ``name``; writing to it creates it."""
+    return f"{work_root(spark)}/martpulse/{name}/{uuid.uuid4().hex}"
 
 
 @contextmanager

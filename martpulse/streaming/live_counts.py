@@ -1,91 +1,93 @@
 """Live dashboard counters as streams: events per minute and devices active in five minutes.
 
-Both are watermarked window aggregations in update mode: every micro-batch
-emits the windows it changed, stored as versions keyed by window, so the
-newest version of a window is its count so far and, once the watermark passes
-it, its final count. Late rows within the watermark count in their own window.
-
-Distinct counts keep sets in the state store. A busy window would put one huge
-set under one key, so each set is split by a hash of its values into
-``buckets`` parts: the parts hold disjoint values, their sizes add up to the
-exact distinct count, and a window's state is spread over as many tasks.
+Every micro-batch stores its distinct rows in narrow form and counts anew the
+windows it touched, from all stored rows of their days. The newest version of a
+window is its count, so rows count in their own window however late they come,
+and a replayed batch changes nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martpulse.functions.time import timestamp_day
 from martpulse.session import new_run_dir
 from martpulse.sources.sinks import latest_versions, read_versions, table_exists, write_version
 from martpulse.sources.tables import read_stream
-from martpulse.streaming.runner import JobPaths, state_partitions, run_to_end, start
+from martpulse.streaming.runner import JobPaths, days_of, run_to_end, start, state_partitions
+
 
-BUCKETS = 16
+def _minute() -> F.Column:
+    return F.timestamp_seconds(F.floor(F.col("ts") / 60_000) * 60)
 
 
-def _bucket(c: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(c)), F.lit(buckets))
+def minute_counts(rows: DataFrame) -> DataFrame:
+    """Events and distinct devices per minute and event kind."""
+    return (rows.select("log_id", "mid", "evid", "minute").distinct().groupBy("minute", "evid")
+            .agg(F.count("*").alias("events"), F.count_distinct("mid").alias("devices")))
 
 
-def minute_counts(events: DataFrame, late: str = "1 hour", buckets: int = BUCKETS) -> DataFrame:
-    """Per one-minute window, event kind and device bucket: events and distinct devices."""
-    rows = (events.withColumn("event_time", F.timestamp_millis("ts"))
-            .withWatermark("event_time", late)
-            .dropDuplicatesWithinWatermark(["log_id"]))
-    return (rows.groupBy(F.window("event_time", "1 minute").alias("w"), "evid",
-                         _bucket("mid", buckets).alias("bucket"))
-            .agg(F.count("*").alias("events"), F.size(F.collect_set("mid")).cast("long").alias("devices"))
-            .select(F.col("w.start").alias("minute"), "evid", "bucket", "events", "devices"))
+def rolling_counts(rows: DataFrame) -> DataFrame:
+    """Distinct devices and accounts per five minutes, for every full minute as an end."""
+    return (rows.select("mid", "uid", "minute").distinct()
+            .select("mid", "uid", F.explode(_window_ends()).alias("window_end"))
+            .groupBy("window_end").agg(F.count_distinct("mid").alias("devices"),
+                                       F.count_distinct("uid").alias("accounts")))
 
 
-def rolling_devices(starts: DataFrame, events: DataFrame, late: str = "1 hour",
-                    buckets: int = BUCKETS) -> DataFrame:
-    """Per five-minute window ending on each minute and value bucket: distinct devices and accounts."""
-    pick = ["mid", "uid", "ts"]
-    rows = (starts.select(*pick).unionByName(events.select(*pick))
-            .where(F.col("mid").isNotNull())
-            .withColumn("event_time", F.timestamp_millis("ts"))
-            .withWatermark("event_time", late))
-    values = rows.select("event_time", F.explode(F.array(
-        F.struct(F.lit("devices").alias("kind"), F.col("mid").alias("value")),
-        F.struct(F.lit("accounts").alias("kind"), F.col("uid").alias("value")))).alias("v"))
-    values = values.select("event_time", "v.kind", "v.value").where(F.col("value").isNotNull())
-    return (values.groupBy(F.window("event_time", "5 minutes", "1 minute").alias("w"), "kind",
-                           _bucket("value", buckets).alias("bucket"))
-            .agg(F.size(F.collect_set("value")).cast("long").alias("n"))
-            .select(F.col("w.end").alias("window_end"), "kind", "bucket", "n"))
+def _window_ends() -> F.Column:
+    return F.transform(F.sequence(F.lit(1), F.lit(5)), lambda i: F.timestamp_seconds(
+        F.unix_seconds(F.col("minute")) + i * 60))
 
 
-def _start_versioned(counts: DataFrame, paths: JobPaths, trigger: str | None):
-    def store(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, paths.table, batch_id)
-    return start(counts.writeStream.outputMode("update").foreachBatch(store), paths.checkpoint, trigger)
+def _start_counter(spark: SparkSession, rows: DataFrame, paths: JobPaths, trigger: str | None,
+                   count: Callable[[DataFrame], DataFrame], window: str, touched: F.Column):
+    """Start a counter of ``rows``, which have a ``minute``; ``touched`` lists the windows a row counts in."""
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        new = batch.distinct().withColumn("day", timestamp_day("minute")).persist()
+        try:
+            days = days_of(new, "day")
+            if days:
+                write_version(new, f"{paths.table}/rows", batch_id, partition_by=["day"])
+                near = F.col("day").isin(days) | F.date_add("day", 1).isin(days) | F.date_sub("day", 1).isin(days)
+                known = read_versions(spark, f"{paths.table}/rows").where(near)
+                windows = new.select(F.explode(touched).alias(window)).distinct()
+                write_version(count(known).join(windows, window, "left_semi"), f"{paths.table}/counts", batch_id)
+        finally:
+            new.unpersist()
 
+    return start(rows.writeStream.foreachBatch(upsert), paths.checkpoint, trigger)
 
-def start_events_per_minute(spark: SparkSession, events: DataFrame, paths: JobPaths,
-                            trigger: str | None = None):
-    return _start_versioned(minute_counts(events), paths, trigger)
 
+def start_events_per_minute(spark: SparkSession, events: DataFrame, paths: JobPaths, trigger: str | None = None):
+    rows = events.select("log_id", "mid", "evid", _minute().alias("minute"))
+    return _start_counter(spark, rows, paths, trigger, minute_counts, "minute", F.array("minute"))
 
-def start_rolling_active_devices(spark: SparkSession, starts: DataFrame, events: DataFrame,
-                                 paths: JobPaths, trigger: str | None = None):
-    return _start_versioned(rolling_devices(starts, events), paths, trigger)
+
+def start_rolling_active_devices(spark: SparkSession, starts: DataFrame, events: DataFrame, paths: JobPaths,
+                                 trigger: str | None = None):
+    pick = ["mid", "uid", _minute().alias("minute")]
+    rows = starts.select(*pick).unionByName(events.select(*pick)).where(F.col("mid").isNotNull())
+    return _start_counter(spark, rows, paths, trigger, rolling_counts, "window_end", _window_ends())
 
 
 def read_minute_counts(spark: SparkSession, table: str) -> DataFrame:
-    """Events and distinct devices per minute and event kind, from the newest bucket versions."""
-    parts = latest_versions(read_versions(spark, table), ["minute", "evid", "bucket"])
-    return (parts.groupBy("minute", "evid")
-            .agg(F.sum("events").alias("events"), F.sum("devices").alias("devices")))
+    """Events and distinct devices per minute and event kind."""
+    if not table_exists(spark, f"{table}/counts"):
+        return spark.createDataFrame([], "minute timestamp, evid string, events bigint, devices bigint")
+    newest = latest_versions(read_versions(spark, f"{table}/counts"), ["minute", "evid"])
+    return newest.select("minute", "evid", "events", "devices")
 
 
 def read_rolling_devices(spark: SparkSession, table: str) -> DataFrame:
-    """Distinct devices and accounts per window end, from the newest bucket versions."""
-    parts = latest_versions(read_versions(spark, table), ["window_end", "kind", "bucket"])
-    return (parts.groupBy("window_end")
-            .agg(F.sum(F.when(F.col("kind") == "devices", F.col("n")).otherwise(0)).alias("devices"),
-                 F.sum(F.when(F.col("kind") == "accounts", F.col("n")).otherwise(0)).alias("accounts")))
+    """Distinct devices and accounts per window end."""
+    if not table_exists(spark, f"{table}/counts"):
+        return spark.createDataFrame([], "window_end timestamp, devices bigint, accounts bigint")
+    newest = latest_versions(read_versions(spark, f"{table}/counts"), ["window_end"])
+    return newest.select("window_end", "devices", "accounts")
 
 
 def events_per_minute_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,9 +95,7 @@ def events_per_minute_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = JobPaths(new_run_dir(spark, "events_per_minute"))
     with state_partitions(spark):
         run_to_end(start_events_per_minute(spark, read_stream(spark, data_dir, "event_logs"), paths))
-    if not table_exists(spark, paths.table):
-        return spark.createDataFrame([], "minute timestamp, evid string, events bigint, devices bigint")
-    return read_minute_counts(spark, paths.table).select("minute", "evid", "events", "devices")
+    return read_minute_counts(spark, paths.table)
 
 
 def rolling_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,8 +103,5 @@ def rolling_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = JobPaths(new_run_dir(spark, "rolling_active_devices"))
     with state_partitions(spark):
         run_to_end(start_rolling_active_devices(
-            spark, read_stream(spark, data_dir, "startup_logs"), read_stream(spark, data_dir, "event_logs"),
-            paths))
-    if not table_exists(spark, paths.table):
-        return spark.createDataFrame([], "window_end timestamp, devices bigint, accounts bigint")
-    return read_rolling_devices(spark, paths.table).select("window_end", "devices", "accounts")
+            spark, read_stream(spark, data_dir, "startup_logs"), read_stream(spark, data_dir, "event_logs"), paths))
+    return read_rolling_devices(spark, paths.table)

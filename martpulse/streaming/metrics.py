@@ -1,33 +1,27 @@
 """Per-batch counts of the daily-active-device and coupon-alert jobs.
 
-Rows read come from each query's progress reports; rows left after dedup and
-rows stored are written by the jobs themselves, one metrics row per batch. For
-the alert job these are the windows updated and the windows alerting in the batch.
+The jobs write one row per micro-batch themselves: rows read, rows left after
+repeated deliveries are dropped within the batch, and rows stored (device-days
+for the first job, alerts for the second).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martpulse.session import new_run_dir
-from martpulse.sources.sinks import latest_versions, read_versions, table_exists
+from martpulse.sources.sinks import read_versions, table_exists
 from martpulse.sources.tables import read_stream
 from martpulse.streaming.coupon_alert_job import start_coupon_alert_job
 from martpulse.streaming.dau_job import start_dau_job
-from martpulse.streaming.runner import JobPaths, state_partitions, progress_rows, run_to_end
+from martpulse.streaming.runner import METRICS_SCHEMA, JobPaths, run_to_end, state_partitions
 
 
-def job_metrics(spark: SparkSession, query, paths: JobPaths, job: str) -> DataFrame:
-    read = progress_rows(spark, query, job)
+def job_metrics(spark: SparkSession, paths: JobPaths) -> DataFrame:
+    """All batches of a job, or none if it had none."""
     if not table_exists(spark, paths.metrics):
-        return read.withColumn("rows_after_dedup", F.lit(0).cast("long")) \
-                   .withColumn("rows_stored", F.lit(0).cast("long"))
-    stored = latest_versions(read_versions(spark, paths.metrics), ["job", "batch"])
-    return (read.join(stored, ["job", "batch"], "left")
-            .select("job", "batch", "rows_read",
-                    F.coalesce("rows_after_dedup", F.lit(0)).cast("long").alias("rows_after_dedup"),
-                    F.coalesce("rows_stored", F.lit(0)).cast("long").alias("rows_stored")))
+        return spark.createDataFrame([], METRICS_SCHEMA)
+    return read_versions(spark, paths.metrics).select("job", "batch", "rows_read", "rows_after_dedup", "rows_stored")
 
 
 def batch_metrics(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -35,11 +29,7 @@ def batch_metrics(spark: SparkSession, data_dir: str, files_per_batch: int | Non
     root = new_run_dir(spark, "batch_metrics")
     dau, alerts = JobPaths(f"{root}/dau"), JobPaths(f"{root}/alerts")
     with state_partitions(spark):
-        q1 = run_to_end(start_dau_job(
-            spark, read_stream(spark, data_dir, "startup_logs", files_per_batch), dau))
-        q2, q3 = start_coupon_alert_job(spark, read_stream(spark, data_dir, "event_logs", files_per_batch),
-                                        alerts)
-        run_to_end(q2)
-        run_to_end(q3)
-    return (job_metrics(spark, q1, dau, "dau_job")
-            .unionByName(job_metrics(spark, q2, alerts, "coupon_alert_job")))
+        run_to_end(start_dau_job(spark, read_stream(spark, data_dir, "startup_logs", files_per_batch), dau))
+        run_to_end(start_coupon_alert_job(
+            spark, read_stream(spark, data_dir, "event_logs", files_per_batch), alerts))
+    return job_metrics(spark, dau).unionByName(job_metrics(spark, alerts))
