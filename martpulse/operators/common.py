@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martpulse.session import work_root
+
 
 def once(df: DataFrame, key: str | list[str], cluster_by: str | None = None) -> DataFrame:
     """Keep one row per message key; repeated deliveries are identical copies.
@@ -38,7 +40,9 @@ def global_positions(df: DataFrame, order: list, name: str = "position") -> Data
     """
     from pyspark.sql import Window
 
-    sorted_df = df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
+    work_root(df.sparkSession)
+    # Sorted once: a second sort may cut the ranges elsewhere.
+    sorted_df = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).checkpoint()
     local = sorted_df.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     counts = local.groupBy("_pid").agg(F.count("*").alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -106,39 +106,14 @@ def multi_device_coupon_accounts(event_logs: DataFrame, min_devices: int = 3) ->
             .select("day", "uid", "devices", "claims", "mids"))
 
 
-def approx_top_items(event_logs: DataFrame, support: float = 0.01,
-                     counters: int = 1000) -> DataFrame:
-    """Heavy-hitter items per day with a bounded summary (Misra-Gries, mergeable).
-
-    Each partition keeps at most ``counters`` counters per day; the summaries are
-    merged by adding counters and subtracting the day's (counters+1)-th largest
-    count, which keeps every estimate within C/(counters+1) below the truth, where
-    C is the day's click count. Items are reported from ``support * 0.75 * C`` up,
-    so every item with ``support * C`` clicks is reported and none below half of it.
+def approx_top_items(event_logs: DataFrame, support: float = 0.01, counters: int = 10_000) -> DataFrame:
+    """Items with at least ``support`` of a day's clicks, from a mergeable sketch of ``counters`` counters a day.
+
+    Counts may be a little high or low; items from three quarters of the bound up
+    are reported, so none above it is missed and none below half of it is named.
     """
-    clicks = item_clicks(event_logs).select("day", "itemid")
-
-    def summarize(batches):
-        import pandas as pd
-        counts: dict = {}
-        for b in batches:
-            for (day, item), n in b.groupby(["day", "itemid"]).size().items():
-                per_day = counts.setdefault(day, {})
-                per_day[item] = per_day.get(item, 0) + int(n)
-                if len(per_day) > counters:
-                    cut = sorted(per_day.values(), reverse=True)[counters]
-                    counts[day] = {i: c - cut for i, c in per_day.items() if c > cut}
-        rows = [(d, i, c) for d, per_day in counts.items() for i, c in per_day.items()]
-        yield pd.DataFrame(rows, columns=["day", "itemid", "count"])
-
-    summaries = clicks.mapInPandas(summarize, "day date, itemid string, count long")
-    merged = summaries.groupBy("day", "itemid").agg(F.sum("count").alias("count"))
-    by_day = Window.partitionBy("day").orderBy(F.col("count").desc())
-    cut = (merged.withColumn("r", F.row_number().over(by_day))
-           .where(F.col("r") == counters + 1).select("day", F.col("count").alias("cut")))
-    totals = clicks.groupBy("day").agg(F.count("*").alias("c"))
-    est = (merged.join(cut, "day", "left")
-           .withColumn("clicks", F.col("count") - F.coalesce(F.col("cut"), F.lit(0)))
-           .join(totals, "day"))
-    return (est.where(F.col("clicks") >= F.col("c") * (support * 0.75))
-            .select("day", "itemid", F.col("clicks").cast("long").alias("clicks")))
+    top = F.expr(f"approx_top_k(itemid, {int(2 / support)}, {counters})")
+    per_day = item_clicks(event_logs).groupBy("day").agg(top.alias("top"), F.count("*").alias("all"))
+    return (per_day.select("day", "all", F.explode("top").alias("t"))
+            .where(F.col("t.count") >= F.col("all") * (support * 0.75))
+            .select("day", F.col("t.item").alias("itemid"), F.col("t.count").cast("long").alias("clicks")))

@@ -10,6 +10,8 @@ reseller's many orders.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,6 +48,15 @@ def distinct_order_heads(order_info: DataFrame, day: str | None = None) -> DataF
     return heads
 
 
+def lines_captured_near(order_detail: DataFrame, orders: DataFrame, seconds: int) -> DataFrame:
+    """Lines captured at most ``seconds`` before the first or after the last of ``orders``; the scan gets the filter."""
+    span = orders.agg(F.min("order_ts").alias("first"), F.max("order_ts").alias("last")).first()
+    if span["first"] is None:
+        return order_detail.where(F.lit(False))
+    bound = dt.timedelta(seconds=seconds)
+    return order_detail.where(F.col("change_ts").between(F.lit(span["first"] - bound), F.lit(span["last"] + bound)))
+
+
 def within_bound(line_ts: str, order_ts: str, seconds: int) -> F.Column:
     gap = F.abs(F.unix_micros(F.col(line_ts)) - F.unix_micros(F.col(order_ts)))
     return gap <= F.lit(seconds * 1_000_000)
@@ -61,8 +72,10 @@ def buyer_profiles(user_info: DataFrame) -> DataFrame:
 def sale_rows(order_info: DataFrame, order_detail: DataFrame, user_info: DataFrame,
               day: str | None = None, bound_seconds: int = JOIN_BOUND_SECONDS) -> DataFrame:
     """The wide sale-detail rows: one per order line joined within the bound."""
-    lines = distinct_lines(order_detail, "sku_id", "sku_name", "order_price")
     orders = distinct_order_heads(order_info, day)
+    if day is not None:
+        order_detail = lines_captured_near(order_detail, orders, bound_seconds)
+    lines = distinct_lines(order_detail, "sku_id", "sku_name", "order_price")
     joined = (lines.join(orders, "order_id")
               .where(within_bound("change_ts", "order_ts", bound_seconds)))
     enriched = joined.join(buyer_profiles(user_info), "user_id", "left")
@@ -149,7 +162,7 @@ def top_skus_by_revenue(order_info: DataFrame, order_detail: DataFrame, k: int =
     """The ``k`` skus with the highest line revenue on each order day."""
     rows = _lines_with_orders(order_info, order_detail, "sku_id", "order_price", "sku_num")
     price = money("order_price")
-    qty = F.col("sku_num").try_cast("decimal(20,0)")
+    qty = F.col("sku_num").try_cast("decimal(18,4)")
     per_sku = (rows.withColumn("day", shop_time("create_time").cast("date"))
                .where(F.col("day").isNotNull() & price.isNotNull() & qty.isNotNull())
                .groupBy("day", "sku_id")
