@@ -15,7 +15,7 @@ MS_PER_DAY = 86_400_000
 MS_PER_HOUR = 3_600_000
 
 # The one accepted layout of a shop wall-clock time.
-SHOP_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+SHOP_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:

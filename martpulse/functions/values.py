@@ -13,13 +13,13 @@ MONEY = "decimal(18,2)"
 
 # A money amount as the shop writes it: optional minus, digits, optional point
 # with up to two digits.
-MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{0,2})?$"
+MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{0,2})?\z"
 # A phone number as stored: exactly eleven ASCII digits.
-PHONE_PATTERN = r"^[0-9]{11}$"
+PHONE_PATTERN = r"^[0-9]{11}\z"
 # A whole number: optional sign and ASCII digits.
-WHOLE_PATTERN = r"^[+-]?[0-9]+$"
+WHOLE_PATTERN = r"^[+-]?[0-9]+\z"
 # A calendar date written yyyy-MM-dd.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -26,6 +26,12 @@ def _kept(spark: SparkSession, data_dir: str):
     return kept, ops.alert_accounts(kept, events)
 
 
+def coupon_alert_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerting minutes per device and hour of day, to see when coupon farms work."""
+    events = ops.distinct_device_events(read_table(spark, data_dir, "event_logs"))
+    return ops.alerts_by_hour(ops.kept_alerts(events))
+
+
 def alert_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts raised, devices alerted and accounts named, per day."""
     _, named = _kept(spark, data_dir)

@@ -90,6 +90,11 @@ def realtime_hours_report(spark: SparkSession, data_dir: str, metric: str = "dau
                     F.coalesce("yesterday", F.lit(0.0)).alias("yesterday")))
 
 
+def realtime_hours_amount(spark: SparkSession, data_dir: str, day: str = "2026-03-10") -> DataFrame:
+    """Hourly order amount of a day next to the day before."""
+    return realtime_hours_report(spark, data_dir, metric="order_amount", day=day)
+
+
 def _option(label: str, col: str):
     return F.struct(F.lit(label).alias("name"), F.col(col).alias("value"))
 

@@ -211,7 +211,8 @@ def test_scan_day_prunes_partitions(spark, tmp_path):
     table = str(tmp_path / "t")
     write_version(rows, table, 0, partition_by=["day"])
     write_version(rows, table, 0, partition_by=["day"])  # a retried batch replaces its own version
-    df = scan_day(spark, table, "2019-08-26")
+    write_version(rows.where("n = 2"), table, 1, partition_by=["day"])  # a newer version of the same key
+    df = scan_day(spark, table, "2019-08-26", ["n"])
     assert [r["n"] for r in df.collect()] == [2]
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan
@@ -237,3 +238,29 @@ def test_dau_in_a_local_time_zone(spark):
     assert hourly == {("2019-08-25", "09"): 2, ("2019-08-25", "23"): 1, ("2019-08-26", "00"): 1}
     new = {r["day"].isoformat(): r["new_devices"] for r in activity.new_devices_daily(starts, tz="Asia/Shanghai").collect()}
     assert new == {"2019-08-25": 3, "2019-08-26": 0}
+
+
+def test_only_whole_json_objects_are_log_records(spark):
+    bodies = ['{"mid": "a", "type": "startup"}', '{"mid": "a"} x', '{"mid": "a"}, {"mid": "b"}', '{"mid": "a"}],[{}', "[1]",
+              " {} ", "", None, "1", '{"mid": "a"']
+    posts = frame(spark, "log_posts", [dict(post_id=i, received_at=utc("2026-03-01 00:00:00"), body=b)
+                                       for i, b in enumerate(bodies)])
+    parsed = {r["post_id"] for r in ingest.parse_log_posts(posts).where("parsed").collect()}
+    assert parsed == {0, 5} == {r["post_id"] for r in ingest.stamp_and_route(posts).collect()}
+    assert {r["post_id"] for r in ingest.post_rejects(posts).collect()} == set(range(len(bodies))) - parsed
+
+
+def test_values_with_a_final_line_break_are_malformed(spark):
+    from martpulse.functions.time import shop_time
+    from martpulse.functions.values import is_money, iso_date
+    row = spark.createDataFrame([("1.00\n", "2026-03-01\n", "2026-03-01 10:00:00\n")], "m string, d string, t string")
+    assert tuple(row.select(is_money("m"), iso_date("d"), shop_time("t")).first()) == (False, None, None)
+
+
+def test_positions_are_given_once(spark):
+    from pyspark.sql import functions as F
+
+    from martpulse.operators.common import global_positions
+    rows = spark.range(1_000_000).select(F.xxhash64("id").alias("k"), F.col("id").cast("string").alias("extra"))
+    found = global_positions(rows, [F.col("k")]).agg(F.count("*"), F.count_distinct("position"), F.max("position")).first()
+    assert tuple(found) == (1_000_000,) * 3
