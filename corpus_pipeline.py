@@ -18,7 +18,7 @@ from martpulse.llm.queries import table, tokenizer_file
 from martpulse.session import work_root
 
 #: Documents of whose n-grams the best language knows a smaller share are rejected.
-LEAST_KNOWN = 0.5
+LEAST_KNOWN = 0.25
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
