@@ -54,10 +54,11 @@ def _generalised(documents: DataFrame, lines: DataFrame, known: DataFrame, min_t
     rest = (_lines(documents).join(leaves, "leaf").withColumn("template", F.xxhash64("tokens"))
             .join(known, "template", "left_anti"))
     rest = written(rest.select("doc_id", "text_id", "line", "leaf", "tokens"), "leaf-lines")
-    total = rest.groupBy("leaf").agg(F.count("*").alias("lines"))
-    fixed = written(rest.select("leaf", F.posexplode("tokens").alias("at", "token")).groupBy("leaf", "at", "token").count()
-             .join(total, "leaf").where(2 * F.col("count") > F.col("lines"))
-             .groupBy("leaf").agg(F.collect_list(F.struct("at", "token")).alias("fixed")), "fixed-tokens")
+    # All lines of a leaf have as many tokens, so each position counts every line once.
+    tokens = rest.select("leaf", F.posexplode("tokens").alias("at", "token")).groupBy("leaf", "at", "token").count()
+    commonest = tokens.groupBy("leaf", "at").agg(F.max(F.struct("count", "token")).alias("top"), F.sum("count").alias("lines"))
+    fixed = written(commonest.where(2 * F.col("top.count") > F.col("lines"))
+                    .groupBy("leaf").agg(F.collect_list(F.struct("at", "top.token")).alias("fixed")), "fixed-tokens")
     follows = F.forall("fixed", lambda f: F.get("tokens", f["at"]) == f["token"])
     return (rest.join(fixed, "leaf").where((F.size("fixed") >= FIXED * F.size("tokens")) & follows)
             .select("doc_id", "text_id", "line", F.xxhash64("leaf", F.lit("fields")).alias("template")))
