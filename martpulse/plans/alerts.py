@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martpulse.operators import alerts as ops
+from martpulse.operators.orders import distinct_orders
 from martpulse.operators.users import latest_users
 from martpulse.sources.tables import read_table
 
@@ -45,6 +47,15 @@ def alerted_account_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.alerted_account_profiles(named, profiles)
 
 
+def alerted_account_orders(spark: SparkSession, data_dir: str, shop_offset: str = "+08:00") -> DataFrame:
+    """Orders placed by accounts after a coupon-abuse alert named them, for review before shipping."""
+    _, named = _kept(spark, data_dir)
+    orders = distinct_orders(read_table(spark, data_dir, "order_info"), "user_id")
+    placed = F.when(F.col("create_ts").isNotNull(), F.concat("create_time", F.lit(shop_offset)).try_cast("timestamp"))
+    return ops.alerted_account_orders(named, orders.select(F.col("id").alias("order_id"), "user_id", placed.alias("placed_at"))
+                                      .where("placed_at is not null"))
+
+
 # Reference SQL (DuckDB, one view per input table) stating what each query returns.
 
 # Every distinct event in each of its 60 windows [end - 300 s, end), ends on 5 s boundaries.
@@ -93,3 +104,12 @@ SELECT n.uid, COUNT(*) AS alerts, COUNT(DISTINCT n.mid) AS devices, any_value(u.
        any_value(u.gender) AS gender
 FROM n LEFT JOIN u ON u.id = n.uid GROUP BY n.uid
 """
+
+ALERTED_ACCOUNT_ORDERS_SQL = KEPT_ALERTS_SQL + """
+, n AS (SELECT mid, ts, unnest(uids) AS uid FROM kept),
+o AS (SELECT DISTINCT id, user_id, TRY_CAST(create_time AS TIMESTAMP) - INTERVAL 8 HOUR AS placed_at FROM order_info
+      WHERE regexp_full_match(create_time, '\\d{4}-\\d\\d-\\d\\d \\d\\d:\\d\\d:\\d\\d'))
+SELECT o.id AS order_id, o.user_id, o.placed_at, COUNT(*) AS alerts, MAX(n.ts) AS last_alert,
+       first(n.mid ORDER BY n.ts DESC, n.mid) AS last_mid
+FROM o JOIN n ON n.uid = o.user_id AND n.ts <= o.placed_at GROUP BY 1, 2, 3
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martpulse.operators import events as ops
+from martpulse.operators import sessions
 from martpulse.sources.tables import read_table
 
 
@@ -52,6 +53,11 @@ def multi_device_coupon_accounts(spark: SparkSession, data_dir: str) -> DataFram
     return ops.multi_device_coupon_accounts(_events(spark, data_dir))
 
 
+def device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's sessions with their length, accounts, landing page and exit page."""
+    return sessions.device_sessions(read_table(spark, data_dir, "startup_logs"), read_table(spark, data_dir, "event_logs"))
+
+
 # Reference SQL (DuckDB, one view per input table) stating what each query returns.
 
 EVENT_MIX_DAILY_SQL = """
@@ -127,3 +133,16 @@ SELECT make_timestamp(end_ms * 1000) AS window_end, COUNT(DISTINCT mid) AS devic
        COUNT(DISTINCT uid) AS accounts
 FROM x GROUP BY 1
 """
+
+DEVICE_SESSIONS_SQL = """
+WITH r AS (SELECT DISTINCT log_id, mid, uid, ts, NULL AS pgid, NULL AS npgid, false AS event FROM startup_logs WHERE mid IS NOT NULL
+           UNION ALL
+           SELECT DISTINCT log_id, mid, uid, ts, pgid, npgid, true FROM event_logs WHERE mid IS NOT NULL),
+g AS (SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY mid ORDER BY ts) > 1800000, true) AS begins FROM r),
+s AS (SELECT *, SUM(begins::INT) OVER (PARTITION BY mid ORDER BY ts) AS session FROM g)
+SELECT mid, MIN(ts) AS started_at, MAX(ts) AS ended_at, COUNT(*) FILTER (WHERE NOT event) AS starts,
+       COUNT(*) FILTER (WHERE event) AS events, COUNT(DISTINCT uid) AS accounts,
+       (list(pgid ORDER BY ts, log_id) FILTER (WHERE event))[1] AS landing_page,
+       (list(npgid ORDER BY ts, log_id) FILTER (WHERE event))[-1] AS exit_page
+FROM s GROUP BY mid, session
+"""
