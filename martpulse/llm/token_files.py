@@ -122,14 +122,15 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, end_id: i
     end = np.array([end_id], "<u4").tobytes()
 
     def shards(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        encode_all = encoder(tokenizer).encode_all
         block, part, size, records = None, 0, 0, {}
         for b in found:
-            for own, key, text in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), b.column(2)):
+            texts = (text.as_py() for text in b.column(2))
+            for own, key, ids in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), encode_all(texts)):
                 if records and (own != block or size >= SHARD_BYTES * 2 and key not in records):
                     yield pa.RecordBatch.from_pylist([make_shard(block, part, records)], SHARD_SCHEMA)
                     part, size, records = part + 1, 0, {}
-                ids = encode(text.as_py()) + end
+                ids += end
                 block, size, records[key] = own, size + len(ids), records.get(key, b"") + ids
         if records:
             yield pa.RecordBatch.from_pylist([make_shard(block, part, records)], SHARD_SCHEMA)

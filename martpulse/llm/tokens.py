@@ -11,6 +11,7 @@ one piece.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -19,6 +20,8 @@ SPACE_RUN = re.compile(r"\s\s")
 MARK = "\x01"
 #: Chunks remembered by one worker; a full memory starts afresh.
 REMEMBERED = 1_200_000
+#: Characters of texts whose new chunks are encoded together.
+GROUP_CHARS = 1_000_000
 
 
 class ChunkEncoder:
@@ -35,18 +38,34 @@ class ChunkEncoder:
 
     def encode(self, text: str | None) -> bytes:
         """The ids of one whole text (none for a null or empty one)."""
-        if not text:
-            return b""
-        if text[0].isspace() or SPACE_RUN.search(text):
-            return self._whole(text)
-        chunks = ("\n" + text).replace("\n", " \n").split(" ")
-        del chunks[0]
-        try:
-            ids = b"".join(map(self._ids.__getitem__, chunks))
-        except KeyError:
-            self._learn(set(chunks))
-            ids = b"".join(map(self._ids.__getitem__, chunks))
-        return ids[len(self._break):]
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text. New chunks of several texts are encoded in one call, as every call has its cost."""
+        group, size = [], 0
+        for text in texts:
+            group.append(text)
+            size += len(text or "")
+            if size >= GROUP_CHARS:
+                yield from self._encode_group(group)
+                group, size = [], 0
+        yield from self._encode_group(group)
+
+    def _encode_group(self, texts: list[str | None]) -> Iterator[bytes]:
+        split = [self._chunks(text) for text in texts]
+        self._learn(set().union(*filter(None, split)))
+        for text, chunks in zip(texts, split):
+            if chunks:
+                yield b"".join(map(self._ids.__getitem__, chunks))[len(self._break):]
+            else:
+                yield self._whole(text) if text else b""
+
+    @staticmethod
+    def _chunks(text: str | None) -> list[str] | None:
+        """The chunks of a text, or None if it can't be cut; the first one starts with an added line break."""
+        if not text or text[0].isspace() or SPACE_RUN.search(text):
+            return None
+        return ("\n" + text).replace("\n", " \n").split(" ")[1:]
 
     def _whole(self, text: str) -> bytes:
         return self._all([text])[0]
@@ -58,6 +77,8 @@ class ChunkEncoder:
     def _learn(self, chunks: set[str]) -> None:
         """Remember the ids of new chunks; one that starts with no line break follows a space."""
         new = [c for c in chunks if c not in self._ids]
+        if not new:
+            return
         if len(self._ids) + len(new) > REMEMBERED:
             self._ids = {}
             new = list(chunks)
