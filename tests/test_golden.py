@@ -264,3 +264,16 @@ def test_positions_are_given_once(spark):
     rows = spark.range(1_000_000).select(F.xxhash64("id").alias("k"), F.col("id").cast("string").alias("extra"))
     found = global_positions(rows, [F.col("k")]).agg(F.count("*"), F.count_distinct("position"), F.max("position")).first()
     assert tuple(found) == (1_000_000,) * 3
+
+
+def test_recommendations_of_busy_accounts(spark, monkeypatch):
+    from martpulse.operators import recommend
+    events = frame(spark, "event_logs", [dict(log_id=i, uid=u, itemid=t) for i, (u, t) in enumerate(
+        [("1", str(n)) for n in range(1, 9)] + [("2", "1"), ("2", "2"), ("2", None), (None, "3"), ("3", "9")])])
+    none = [frame(spark, t, []) for t in ("order_info", "order_detail")]
+    rows = [tuple(r) for r in recommend.recommendations(events, *none).collect()]
+    # every item of account 2 is known to two accounts, the others to account 1 alone
+    assert {r[:3] for r in rows} == {("2", n, str(n + 2)) for n in range(1, 7)}
+    assert {str(r[3]) for r in rows} == {"1.414213562"}
+    monkeypatch.setattr(recommend, "PART", 3)  # the same pairs from several groups of an account
+    assert sorted(rows) == sorted(tuple(r) for r in recommend.recommendations(events, *none).collect())
