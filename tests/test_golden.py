@@ -219,14 +219,32 @@ def test_scan_day_prunes_partitions(spark, tmp_path):
 
 
 def test_compaction_keeps_the_newest_version(spark, tmp_path):
-    from martpulse.sources.sinks import compact_versions, write_version
+    from martpulse.sources.sinks import compact_versions, latest_versions, read_versions, scan_day, write_version
     table = str(tmp_path / "orders")
-    first = spark.createDataFrame([("o1", 1), ("o2", 5)], "id string, amount int")
-    second = spark.createDataFrame([("o1", 2)], "id string, amount int")
-    write_version(first, table, 0)
-    write_version(second, table, 1)
-    compacted = compact_versions(spark, table, ["id"], str(tmp_path / "compact"))
-    assert sorted((r["id"], r["amount"]) for r in compacted.collect()) == [("o1", 2), ("o2", 5)]
+
+    def store(batch_id, *rows):
+        write_version(spark.createDataFrame(rows, "id string, amount int, day date"), table, batch_id, ["day"])
+
+    def current(versions):
+        return latest_versions(versions, ["id"])
+
+    def read():
+        return sorted((r["id"], r["amount"]) for r in current(read_versions(spark, table)).collect())
+
+    day, next_day = dt.date(2019, 8, 26), dt.date(2019, 8, 27)
+    store(0, ("o1", 1, day), ("o2", 5, next_day), ("o3", 7, None))
+    store(1, ("o1", 2, day))
+    assert read() == [("o1", 2), ("o2", 5), ("o3", 7)]
+    for _ in range(2):
+        compact_versions(spark, table, current, "day")
+        assert read() == [("o1", 2), ("o2", 5), ("o3", 7)]
+        assert read_versions(spark, table).count() == 3
+    assert len(list((tmp_path / "orders" / "compacted").iterdir())) == 1  # the second call had nothing to do
+    store(2, ("o2", 6, next_day))
+    assert read() == [("o1", 2), ("o2", 6), ("o3", 7)]
+    assert [r["amount"] for r in scan_day(spark, table, "2019-08-27", ["id"]).collect()] == [6]
+    compact_versions(spark, table, current, "day")
+    assert read() == [("o1", 2), ("o2", 6), ("o3", 7)] and read_versions(spark, table).count() == 3
 
 
 def test_dau_in_a_local_time_zone(spark):
