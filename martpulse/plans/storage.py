@@ -71,7 +71,7 @@ def table_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
         source, table = read_table(spark, data_dir, stored.source), f"{root}/{name}"
         schema = stored.current(stored.rows(source)).schema.add("batch_id", "integer")
         store_in_batches(source, stored, table)
-        compact_versions(spark, table, stored.current, "day", schema)
+        compact_versions(spark, table, stored.current, ["day"], schema)
         counts.append(read_versions(spark, table, schema).groupBy(F.lit(name).alias("table_name"), "day")
                       .agg(F.sum("delivered").alias("delivered"), F.count("*").alias("stored")))
     devices, orders, users = counts

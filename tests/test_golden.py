@@ -236,14 +236,14 @@ def test_compaction_keeps_the_newest_version(spark, tmp_path):
     store(1, ("o1", 2, day))
     assert read() == [("o1", 2), ("o2", 5), ("o3", 7)]
     for _ in range(2):
-        compact_versions(spark, table, current, "day")
+        compact_versions(spark, table, current, ["day"])
         assert read() == [("o1", 2), ("o2", 5), ("o3", 7)]
         assert read_versions(spark, table).count() == 3
     assert len(list((tmp_path / "orders" / "compacted").iterdir())) == 1  # the second call had nothing to do
     store(2, ("o2", 6, next_day))
     assert read() == [("o1", 2), ("o2", 6), ("o3", 7)]
     assert [r["amount"] for r in scan_day(spark, table, "2019-08-27", ["id"]).collect()] == [6]
-    compact_versions(spark, table, current, "day")
+    compact_versions(spark, table, current, ["day"])
     assert read() == [("o1", 2), ("o2", 6), ("o3", 7)] and read_versions(spark, table).count() == 3
 
 
