@@ -2,10 +2,11 @@
 
 A line goes down a tree of fixed depth: its number of tokens, then its leading
 tokens. Tokens with digits are variable fields from the start. In a leaf, lines
-that are equal but for such fields share a template; for the others, positions
-where most lines agree are fixed and the rest become variable too. A template
-that occurs in enough different texts is boilerplate: its first line in the
-order of documents stays, all others are dropped.
+that are equal but for such fields share a template; the others are searched for
+sets of tokens that occur together, and their remaining positions become variable
+too. A leaf can have any number of templates. One that occurs in enough different
+texts is boilerplate: its first line in the order of documents stays, all others
+are dropped.
 """
 
 from __future__ import annotations
@@ -47,21 +48,60 @@ def _recurring(lines: DataFrame, by: str, min_texts: int) -> DataFrame:
             .where(F.col("texts") >= min_texts))
 
 
+def _held(leaf: Column, tokens: Column) -> Column:
+    """One number for a leaf and a set of its tokens; a token is added or taken out by XOR."""
+    return F.aggregate(tokens, leaf, lambda acc, t: acc.bitwiseXOR(t))
+
+
+def _templates(rest: DataFrame, min_texts: int) -> DataFrame:
+    """(body, template): the template of every body of a line that follows one, the one with most fixed positions.
+
+    The tokens of a line that are more frequent in its leaf than the others are
+    a candidate, for every such cut. It is a template if enough texts have these
+    tokens and each of them, but for the leading ones, is in most of the texts
+    that have the others. So other lines in the leaf, however many, don't hide a
+    template, and ordinary sentences with some frequent words don't make one.
+    """
+    tokens = rest.select("text_id", "leaf", "body", F.size("tokens").alias("size"), F.posexplode("tokens").alias("at", "token"))
+    frequent = written(tokens.select("text_id", "token").distinct().groupBy("token").agg(F.count("*").alias("texts"))
+                       .where(F.col("texts") >= min_texts), "frequent-tokens")
+    lines = (tokens.join(sent_if_small(frequent, BROADCAST_ROWS), "token").groupBy("text_id", "leaf", "body", "size")
+             .agg(F.collect_set(F.struct("at", "token", "texts")).alias("own")))
+    cuts = F.transform(F.array_distinct(F.col("own.texts")), lambda least: F.array_sort(
+        F.filter("own", lambda t: t["texts"] >= least)))
+    cuts = (lines.where(F.size("own") + 1 >= FIXED * F.col("size"))
+            .select("text_id", "leaf", "body", "size", F.explode(cuts).alias("cut"))
+            .where(F.size("cut") + 1 >= FIXED * F.col("size"))
+            .select("text_id", "body", "size", F.size("cut").alias("fixed"),
+                    _held(F.col("leaf"), F.col("cut.token")).alias("template"),
+                    F.filter("cut", lambda t: t["at"] >= DEPTH).getField("token").alias("free")))
+    # Each of the others lacks one token of the cut.
+    cuts = written(cuts.withColumn("others", F.transform("free", lambda t: F.col("template").bitwiseXOR(t)))
+                   .drop("free"), "cuts")
+    every = F.explode(F.concat(F.array("template"), "others")).alias("template")
+    texts = written(cuts.select("text_id", every).distinct().groupBy("template").agg(F.count("*").alias("texts"))
+                    .where(F.col("texts") >= min_texts), "cut-texts")
+    found = (cuts.where(F.col("fixed") >= FIXED * F.col("size")).select("template", "fixed", "others").distinct()
+             .join(texts, "template"))
+    loose = (found.select("template", "texts", F.explode("others").alias("other"))
+             .join(texts.select(F.col("template").alias("other"), F.col("texts").alias("most")), "other")
+             .where(2 * F.col("texts") <= F.col("most")).select("template"))
+    templates = written(found.join(loose, "template", "left_anti").select("template", "fixed"), "field-templates")
+    return (cuts.select("body", every).join(sent_if_small(templates, BROADCAST_ROWS), "template")
+            .groupBy("body").agg(F.max(F.struct("fixed", "template")).alias("own")).select("body", "own.template"))
+
+
 def _generalised(documents: DataFrame, lines: DataFrame, known: DataFrame, min_texts: int) -> DataFrame:
-    """(doc_id, text_id, line, template) of lines whose template has variable fields without digits."""
+    """(doc_id, line, template) of lines whose template has variable fields without digits."""
     rest = lines.join(known, "template", "left_anti")
     leaves = sent_if_small(written(_recurring(rest, "leaf", min_texts).select("leaf"), "leaves"), BROADCAST_ROWS)
     rest = (_lines(documents).join(leaves, "leaf").withColumn("template", F.xxhash64("tokens"))
             .join(known, "template", "left_anti"))
-    rest = written(rest.select("doc_id", "text_id", "line", "leaf", "tokens"), "leaf-lines")
-    # All lines of a leaf have as many tokens, so each position counts every line once.
-    tokens = rest.select("leaf", F.posexplode("tokens").alias("at", "token")).groupBy("leaf", "at", "token").count()
-    commonest = tokens.groupBy("leaf", "at").agg(F.max(F.struct("count", "token")).alias("top"), F.sum("count").alias("lines"))
-    fixed = written(commonest.where(2 * F.col("top.count") > F.col("lines"))
-                    .groupBy("leaf").agg(F.collect_list(F.struct("at", "top.token")).alias("fixed")), "fixed-tokens")
-    follows = F.forall("fixed", lambda f: F.get("tokens", f["at"]) == f["token"])
-    return (rest.join(fixed, "leaf").where((F.size("fixed") >= FIXED * F.size("tokens")) & follows)
-            .select("doc_id", "text_id", "line", F.xxhash64("leaf", F.lit("fields")).alias("template")))
+    placed = F.transform("tokens", lambda token, at: F.xxhash64("leaf", at, token))
+    rest = written(rest.select("doc_id", "text_id", "line", "leaf", F.col("template").alias("body"),
+                               placed.alias("tokens")), "leaf-lines")
+    bodies = sent_if_small(written(_templates(rest, min_texts), "bodies"), BROADCAST_ROWS)
+    return rest.join(bodies, "body").select("doc_id", "line", "template")
 
 
 def repeated_lines(documents: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
@@ -72,8 +112,8 @@ def repeated_lines(documents: DataFrame, min_texts: int = MIN_TEXTS) -> DataFram
     general = written(_generalised(documents, lines, known.select("template"), min_texts), "general-lines")
     first = F.struct("doc_id", "line") != F.col("first")
     plain = lines.join(known, "template").where(first).select("doc_id", "line")
-    return plain.unionByName(general.join(_recurring(general, "template", min_texts), "template")
-                             .where(first).select("doc_id", "line"))
+    starts = general.groupBy("template").agg(F.min(F.struct("doc_id", "line")).alias("first"))
+    return plain.unionByName(general.join(starts, "template").where(first).select("doc_id", "line"))
 
 
 def drop_repeated_lines(documents: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:

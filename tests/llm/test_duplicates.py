@@ -132,6 +132,20 @@ def test_copies_of_a_text_do_not_make_its_lines_boilerplate(docs, prose, odd_tex
     assert [r["text"] for r in found] == texts and {r["line"] for r in found} == {"kept"}
 
 
+def test_templates_are_found_beside_other_lines_of_their_leaf(docs, prose):
+    served = [f"Served by host {prose(i, 1)}{'abcdefghij'[i % 10]} in the north region" for i in range(60)]
+    stored = [f"Served by host {prose(i, 1)}{'klmnopqrst'[i % 10]} at our southern site" for i in range(60)]
+    sentences = [f"Served by host {prose(i, 5)}" for i in range(100, 200)]
+    copies = ["Served by host families on every third day"] * 200
+    found = line_dedup.repeated_lines(docs(served + stored + sentences + copies), 10).collect()
+    assert sorted(r["doc_id"] for r in found) == [*range(1, 60), *range(61, 120)]
+
+
+def test_sentences_with_frequent_words_are_no_template(docs, prose):
+    texts = [f"I think that {('the', 'a', 'my', 'this')[i % 4]} {prose(i, 2)}" for i in range(200)]
+    assert line_dedup.repeated_lines(docs(texts), 10).count() == 0
+
+
 @pytest.mark.parametrize("apply", [near_dedup.near_duplicates, substring_dedup.cut_repeated_passages,
                                    line_dedup.drop_repeated_lines])
 def test_no_documents(docs, apply):
