@@ -24,9 +24,14 @@ from martpulse.llm.page_samples import labelled_page
 #: Labelled pages that the model learns from.
 LEARN_PAGES = 600
 
-HIDDEN = "script|style|noscript|template|svg|title|textarea|select|iframe|object|canvas|math|button"
+#: Elements that browsers read as plain text up to their end tag, or else to the end of the page.
+RAW = "script|style|noscript|title|textarea|iframe"
+#: Others that are left out with all they hold; without an end tag, only their start tag is.
+HIDDEN = "template|svg|select|object|canvas|button|annotation|annotation-xml"
 PIECES = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    rf"<!--.*?(?:-->|\Z)|<({RAW})(?=[\s/>])[^>]*>.*?(?:</\1(?=[\s/>])[^>]*>|\Z)"
+    rf"|<(?!svg\b[^>]*/>)({HIDDEN})(?=[\s/>])[^>]*>.*?</\2(?=[\s/>])[^>]*>"
+    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|<[/!?a-z][^>]*(?:>|\Z)|([^<]+|<)", re.I | re.S)
 BLOCKS = frozenset("""html body header footer nav aside main article section div form fieldset p h1 h2 h3 h4 h5 h6 ul ol
     li dl dt dd table thead tbody tfoot tr td th caption blockquote pre figure figcaption address details summary dialog
@@ -66,7 +71,7 @@ def parse(page: str | None) -> list[Node]:
     """The block elements of a page in its order, parents first; text outside belongs to the root."""
     nodes, stack, links, run = [Node("root", -1)], [0], 0, None
     for found in PIECES.finditer(page or ""):
-        _, closing, tag, rest, text = found.groups()
+        _, _, closing, tag, rest, text = found.groups()
         if text is not None:
             own = nodes[stack[-1]]
             if run is None:

@@ -62,6 +62,15 @@ def test_main_text_of_pages(spark):
     assert [r["text"] for r in found] == list(PAGES.values())
 
 
+@pytest.mark.parametrize("piece, shown", [
+    ('<svg class="i"/>', ""), ("<svg-icon></svg-icon>", ""), ("<button-group>in</button-group>", "in"), ("<button>", ""),
+    ("<svg><text>no</text></svg>", ""), ("<script-x>in</script-x>", "in"), ("<script>no</script >", ""),
+    ("<math><mi>x</mi><mo>=</mo><mn>1</mn><annotation encoding='tex'>no</annotation></math>", "x=1")])
+def test_text_after_special_elements_is_read(piece, shown):
+    nodes = html_text.parse(f"<p>one</p>{piece}<p>two</p>")
+    assert sorted("".join(parts) for n in nodes for _, parts in n.runs) == sorted(filter(None, ["one", shown, "two"]))
+
+
 def test_marginals_on_held_out_pages():
     model, right, total = html_text.learned_model(), 0, 0
     for seed in range(10_000, 10_200):
