@@ -17,8 +17,8 @@ from martpulse.llm.frames import let, sent_if_small, shingle_hashes, written
 
 SHINGLE = 5
 SIMILARITY = 0.8
-#: Bits in which the fingerprints of a window and an item may differ.
-RADIUS = 15
+#: Bits in which the fingerprints of a window and an item may differ; at the least similarity about 10 do, seldom over 20.
+RADIUS = 22
 #: Rows of item shingles or windows that may be sent to every task, under 50 bytes each; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 

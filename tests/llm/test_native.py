@@ -45,6 +45,14 @@ def test_benchmark_passages_are_found(spark, docs, prose):
     assert all(r["similarity"] == 1 and r["start"] == 3 * r["doc_id"] for r in found if r["doc_id"] < 40)
 
 
+def test_passages_at_the_least_similarity_are_found(spark, docs, prose):
+    items = [prose(i, 49).split() for i in range(600)]
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    changed = [" ".join([*w[:24], "0", *w[25:]]) for w in items]
+    found = decontamination.contaminated(docs(changed), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["similarity"]) for r in found) == [(i, i, 0.8) for i in range(600)]
+
+
 @pytest.mark.parametrize("texts, items", [([], ["a b c d e f"]), (["a b c d e f"], []), ([], [])])
 def test_empty_tables(spark, docs, texts, items):
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
