@@ -1,7 +1,7 @@
 """Named text queries of (spark, data_dir): each applies one operator to a whole table.
 
-``data_dir`` holds ``documents``, ``pages``, ``benchmark`` and ``labels`` as
-Parquet tables. Tokenizer files come from the folder that TOKENIZER_DIR names,
+``data_dir`` holds ``documents``, ``pages``, ``benchmark``, ``labels`` and
+``embeddings`` as Parquet tables. Tokenizer files come from the folder that TOKENIZER_DIR names,
 unless a path is given.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martpulse.llm import (decontamination, fingerprints, html_text, language_id, line_dedup, near_dedup, packing,
-                           quality, substring_dedup, token_files)
+                           quality, source_audit, substring_dedup, token_files, vector_search)
 from martpulse.session import work_root
 
 
@@ -92,3 +92,13 @@ def token_id_files(spark: SparkSession, data_dir: str, tokenizer: str | None = N
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the boilerplate lines that recur across documents."""
     return line_dedup.drop_repeated_lines(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's words are from those of the other sources and of its language."""
+    return source_audit.audit_sources(table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors with the greatest inner product for every fiftieth one, in steps of 1/256."""
+    return vector_search.most_similar(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, 5, scale=256)
