@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -25,14 +26,14 @@ from martpulse.llm.page_samples import labelled_page
 LEARN_PAGES = 600
 
 #: Elements that browsers read as plain text up to their end tag, or else to the end of the page.
-RAW = "script|style|noscript|title|textarea|iframe"
+RAW = frozenset("script style noscript title textarea iframe".split())
 #: Others that are left out with all they hold; without an end tag, only their start tag is.
-HIDDEN = "template|svg|select|object|canvas|button|annotation|annotation-xml"
+HIDDEN = frozenset("template svg select object canvas button annotation annotation-xml".split())
 PIECES = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({RAW})(?=[\s/>])[^>]*>.*?(?:</\1(?=[\s/>])[^>]*>|\Z)"
-    rf"|<(?!svg\b[^>]*/>)({HIDDEN})(?=[\s/>])[^>]*>.*?</\2(?=[\s/>])[^>]*>"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|<[/!?a-z][^>]*(?:>|\Z)|([^<]+|<)", re.I | re.S)
+END_OF = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in RAW | HIDDEN}
+ENDS = re.compile(rf"</({'|'.join(sorted(RAW | HIDDEN, key=len, reverse=True))})(?=[\s/>])[^>]*>", re.I)
 BLOCKS = frozenset("""html body header footer nav aside main article section div form fieldset p h1 h2 h3 h4 h5 h6 ul ol
     li dl dt dd table thead tbody tfoot tr td th caption blockquote pre figure figcaption address details summary dialog
     menu center hgroup search""".split())
@@ -56,6 +57,7 @@ class Node:
     parent: int
     names: int = 0
     main: bool = False
+    top: bool = False
     chars: int = 0
     linked: int = 0
     runs: list[tuple[int, list[str]]] = field(default_factory=list)
@@ -64,14 +66,38 @@ class Node:
         """What the model sees of the element, each as a table's name and a value from 0 to 4."""
         length = sum(self.chars > limit for limit in (0, 25, 100, 300))
         links = 3 * self.linked // (self.chars or 1)
-        return ("names", self.names), (f"length of {self.tag}", length), (f"links in {self.tag}", links)
+        return (("names", self.names), (f"length of {self.tag}", length), (f"links in {self.tag}", links),
+                (f"{self.tag} at the top", int(self.top)))
+
+
+def _pieces(page: str) -> Iterator[re.Match]:
+    """The tags and texts of a page, without what raw and hidden elements hold."""
+    last = {end[1].lower(): end.start() for end in ENDS.finditer(page)}
+    start = 0
+    while start is not None:
+        pieces, start = PIECES.finditer(page, start), None
+        for found in pieces:
+            tag = (found[2] or "").lower()
+            if tag not in END_OF or found[1] or tag == "svg" and found[3].endswith("/"):
+                yield found
+            elif last.get(tag, -1) >= found.end():
+                start = END_OF[tag].search(page, found.end()).end()
+                break
+            elif tag in RAW:
+                return
 
 
 def parse(page: str | None) -> list[Node]:
     """The block elements of a page in its order, parents first; text outside belongs to the root."""
     nodes, stack, links, run = [Node("root", -1)], [0], 0, None
-    for found in PIECES.finditer(page or ""):
-        _, _, closing, tag, rest, text = found.groups()
+    open_tags: Counter = Counter()
+
+    def close(depth: int) -> None:
+        open_tags.subtract(nodes[i].tag for i in stack[depth:])
+        del stack[depth:]
+
+    for found in _pieces(page or ""):
+        closing, tag, rest, text = found.groups()
         if text is not None:
             own = nodes[stack[-1]]
             if run is None:
@@ -91,28 +117,26 @@ def parse(page: str | None) -> list[Node]:
             continue
         run, links = None, 0
         if closing:
-            if any(nodes[i].tag == tag for i in stack[1:]):
-                while nodes[stack.pop()].tag != tag:
-                    pass
+            if open_tags[tag] > 0:
+                close(next(d for d in _upwards(stack) if nodes[stack[d]].tag == tag))
             continue
-        _close_implied(nodes, stack, tag)
+        if nodes[stack[-1]].tag == "p":
+            close(len(stack) - 1)
+        same, limits = CLOSES.get(tag, ((), ()))
+        if any(open_tags[t] > 0 for t in same):
+            depth = next(d for d in _upwards(stack) if nodes[stack[d]].tag in limits or nodes[stack[d]].tag in same)
+            if nodes[stack[depth]].tag in same:
+                close(depth)
         names = " ".join(filter(None, (x for m in NAMES.findall(rest) for x in m))) if rest else ""
         kind = 1 if SIDE_NAMES.search(names) else 2 if MAIN_NAMES.search(names) else 0
-        nodes.append(Node(tag, stack[-1], kind, "data-main" in rest))
+        nodes.append(Node(tag, stack[-1], kind, "data-main" in rest, nodes[stack[-1]].tag in ("root", "html", "body")))
         stack.append(len(nodes) - 1)
+        open_tags[tag] += 1
     return nodes
 
 
-def _close_implied(nodes: list[Node], stack: list[int], tag: str) -> None:
-    if nodes[stack[-1]].tag == "p":
-        stack.pop()
-    same, limits = CLOSES.get(tag, ((), ()))
-    for depth in range(len(stack) - 1, 0, -1):
-        if nodes[stack[depth]].tag in limits:
-            return
-        if nodes[stack[depth]].tag in same:
-            del stack[depth:]
-            return
+def _upwards(stack: list[int]) -> range:
+    return range(len(stack) - 1, 0, -1)
 
 
 @dataclass

@@ -1,12 +1,12 @@
 """Line dedup by a log-template tree: lines that follow a recurring template are kept once.
 
 A line goes down a tree of fixed depth: its number of tokens, then its leading
-tokens. Tokens with digits are variable fields from the start. In a leaf, lines
-that are equal but for such fields share a template; the others are searched for
-sets of tokens that occur together, and their remaining positions become variable
-too. A leaf can have any number of templates. One that occurs in enough different
-texts is boilerplate: its first line in the order of documents stays, all others
-are dropped.
+tokens. Tokens with digits are variable fields from the start. In a leaf, each line
+goes to one group, named by a token that recurs at its place: the rarest of those
+that a template must have at least. The tokens that most lines of a group share
+are its template, all other places are variable. Groups that come to the same
+template are one. A template that occurs in enough different texts is boilerplate:
+its first line in the order of documents stays, all others are dropped.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ DEPTH = 3
 MIN_TEXTS = 10
 #: Least share of fixed positions in a template.
 FIXED = 0.6
-#: Leaves that may be sent to every task, 8 bytes each; more are joined by a shuffle of their lines.
+#: Leaves, tokens or templates that may be sent to every task; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 FIELD = r"(?<!\S)[^\s\d]*+\d\S*"
 
@@ -33,87 +33,70 @@ def _tokens(line: Column) -> Column:
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """(doc_id, line, text_id, leaf, tokens) of every line with a token."""
+    """(doc_id, text_id, line, tokens, leaf, body) of every line with a token; tokens are hashes."""
     lines = documents.select("doc_id", F.xxhash64("text").alias("text_id"),
                              F.posexplode(F.split("text", "\n")).alias("line", "body"))
-    return (lines.select("doc_id", "text_id", "line", _tokens(F.col("body")).alias("tokens"))
-            .where(F.size("tokens") > 0)
-            .withColumn("leaf", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, DEPTH))))
+    tokens = F.transform(_tokens(F.col("body")), lambda t: F.xxhash64(t))
+    return (lines.select("doc_id", "text_id", "line", tokens.alias("tokens")).where(F.size("tokens") > 0)
+            .withColumn("leaf", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, DEPTH)))
+            .withColumn("body", F.xxhash64("tokens")))
 
 
-def _recurring(lines: DataFrame, by: str, min_texts: int) -> DataFrame:
-    """Values of ``by`` that occur in at least ``min_texts`` different texts, with their first line."""
-    texts = lines.groupBy(by, "text_id").agg(F.min(F.struct("doc_id", "line")).alias("first"))
-    return (texts.groupBy(by).agg(F.count("*").alias("texts"), F.min("first").alias("first"))
-            .where(F.col("texts") >= min_texts))
+def _groups(bodies: DataFrame, min_texts: int) -> DataFrame:
+    """(body, texts, need, own, group): lines with enough recurring tokens, and the token that names their group.
 
-
-def _held(leaf: Column, tokens: Column) -> Column:
-    """One number for a leaf and a set of its tokens; a token is added or taken out by XOR."""
-    return F.aggregate(tokens, leaf, lambda acc, t: acc.bitwiseXOR(t))
-
-
-def _templates(rest: DataFrame, min_texts: int) -> DataFrame:
-    """(body, template): the template of every body of a line that follows one, the one with most fixed positions.
-
-    The tokens of a line that are more frequent in its leaf than the others are
-    a candidate, for every such cut. It is a template if enough texts have these
-    tokens and each of them, but for the leading ones, is in most of the texts
-    that have the others. So other lines in the leaf, however many, don't hide a
-    template, and ordinary sentences with some frequent words don't make one.
+    ``need`` is the least number of fixed tokens, at least one more than the
+    leading ones. ``own`` has the line's recurring tokens with their place.
+    """
+    tokens = bodies.select("body", "leaf", "texts", F.size("tokens").alias("size"), F.posexplode("tokens").alias("at", "token"))
+    tokens = tokens.select("body", "texts", "size", F.xxhash64("leaf", "at", "token").alias("token"))
+    frequent = written(tokens.groupBy("token").agg(F.sum("texts").alias("count")).where(F.col("count") >= min_texts),
+                       "frequent-tokens")
+    lines = tokens.join(sent_if_small(frequent, BROADCAST_ROWS), "token").groupBy("body", "texts", "size").agg(
+        F.sort_array(F.collect_list(F.struct("count", "token")), asc=False).alias("own"))
+    need = F.greatest(F.ceil(FIXED * F.col("size")), F.lit(DEPTH + 1)).cast("int")
+    return written(lines.withColumn("need", need).where(F.size("own") >= F.col("need")).select(
+        "body", "texts", "need", "own", F.get("own", F.col("need") - 1)["token"].alias("group")), "line-groups")
+
+
+def _templates(bodies: DataFrame, min_texts: int) -> DataFrame:
+    """(body, template) of the lines that follow a template with variable places.
+
+    A template's tokens are in most texts of its group. The token that names the
+    group must not be rare beside all the others, since a frequent word in
+    ordinary sentences with the same beginning makes no template.
     """
-    tokens = rest.select("text_id", "leaf", "body", F.size("tokens").alias("size"), F.posexplode("tokens").alias("at", "token"))
-    frequent = written(tokens.select("text_id", "token").distinct().groupBy("token").agg(F.count("*").alias("texts"))
-                       .where(F.col("texts") >= min_texts), "frequent-tokens")
-    lines = (tokens.join(sent_if_small(frequent, BROADCAST_ROWS), "token").groupBy("text_id", "leaf", "body", "size")
-             .agg(F.collect_set(F.struct("at", "token", "texts")).alias("own")))
-    cuts = F.transform(F.array_distinct(F.col("own.texts")), lambda least: F.array_sort(
-        F.filter("own", lambda t: t["texts"] >= least)))
-    cuts = (lines.where(F.size("own") + 1 >= FIXED * F.col("size"))
-            .select("text_id", "leaf", "body", "size", F.explode(cuts).alias("cut"))
-            .where(F.size("cut") + 1 >= FIXED * F.col("size"))
-            .select("text_id", "body", "size", F.size("cut").alias("fixed"),
-                    _held(F.col("leaf"), F.col("cut.token")).alias("template"),
-                    F.filter("cut", lambda t: t["at"] >= DEPTH).getField("token").alias("free")))
-    # Each of the others lacks one token of the cut.
-    cuts = written(cuts.withColumn("others", F.transform("free", lambda t: F.col("template").bitwiseXOR(t)))
-                   .drop("free"), "cuts")
-    every = F.explode(F.concat(F.array("template"), "others")).alias("template")
-    texts = written(cuts.select("text_id", every).distinct().groupBy("template").agg(F.count("*").alias("texts"))
-                    .where(F.col("texts") >= min_texts), "cut-texts")
-    found = (cuts.where(F.col("fixed") >= FIXED * F.col("size")).select("template", "fixed", "others").distinct()
-             .join(texts, "template"))
-    loose = (found.select("template", "texts", F.explode("others").alias("other"))
-             .join(texts.select(F.col("template").alias("other"), F.col("texts").alias("most")), "other")
-             .where(2 * F.col("texts") <= F.col("most")).select("template"))
-    templates = written(found.join(loose, "template", "left_anti").select("template", "fixed"), "field-templates")
-    return (cuts.select("body", every).join(sent_if_small(templates, BROADCAST_ROWS), "template")
-            .groupBy("body").agg(F.max(F.struct("fixed", "template")).alias("own")).select("body", "own.template"))
-
-
-def _generalised(documents: DataFrame, lines: DataFrame, known: DataFrame, min_texts: int) -> DataFrame:
-    """(doc_id, line, template) of lines whose template has variable fields without digits."""
-    rest = lines.join(known, "template", "left_anti")
-    leaves = sent_if_small(written(_recurring(rest, "leaf", min_texts).select("leaf"), "leaves"), BROADCAST_ROWS)
-    rest = (_lines(documents).join(leaves, "leaf").withColumn("template", F.xxhash64("tokens"))
-            .join(known, "template", "left_anti"))
-    placed = F.transform("tokens", lambda token, at: F.xxhash64("leaf", at, token))
-    rest = written(rest.select("doc_id", "text_id", "line", "leaf", F.col("template").alias("body"),
-                               placed.alias("tokens")), "leaf-lines")
-    bodies = sent_if_small(written(_templates(rest, min_texts), "bodies"), BROADCAST_ROWS)
-    return rest.join(bodies, "body").select("doc_id", "line", "template")
+    lines = _groups(bodies, min_texts)
+    sizes = lines.groupBy("group").agg(F.sum("texts").alias("all"))
+    votes = (lines.select("group", "need", "texts", F.explode("own").alias("t")).groupBy("group", "need", "t.token", "t.count")
+             .agg(F.sum("texts").alias("texts")).join(sizes, "group").where(2 * F.col("texts") >= F.col("all")))
+    named = F.col("token") == F.col("group")
+    found = votes.groupBy("group", "need").agg(
+        F.sort_array(F.collect_list("token")).alias("fixed"), F.max(F.when(named, F.col("count"))).alias("own_count"),
+        F.min(F.when(~named, F.col("count"))).alias("least"))
+    found = written(found.where((F.size("fixed") >= F.col("need")) & (2 * F.col("own_count") >= F.col("least")))
+                    .select("group", "fixed", F.xxhash64("fixed").alias("template")), "templates")
+    return (lines.join(sent_if_small(found, BROADCAST_ROWS), "group")
+            .where(F.size(F.array_intersect("own.token", "fixed")) >= F.col("need")).select("body", "template"))
 
 
 def repeated_lines(documents: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
     """(doc_id, line): lines to drop, numbered from 0 in each document."""
-    lines = written(_lines(documents).select("doc_id", "text_id", "line", "leaf",
-                                             F.xxhash64("tokens").alias("template")), "lines")
-    known = written(_recurring(lines, "template", min_texts), "templates")
-    general = written(_generalised(documents, lines, known.select("template"), min_texts), "general-lines")
-    first = F.struct("doc_id", "line") != F.col("first")
-    plain = lines.join(known, "template").where(first).select("doc_id", "line")
-    starts = general.groupBy("template").agg(F.min(F.struct("doc_id", "line")).alias("first"))
-    return plain.unionByName(general.join(starts, "template").where(first).select("doc_id", "line"))
+    lines = written(_lines(documents), "lines")
+    leaves = written(lines.select("leaf", "text_id").distinct().groupBy("leaf").agg(F.count("*").alias("texts"))
+                     .where(F.col("texts") >= min_texts).select("leaf"), "leaves")
+    lines = lines.join(sent_if_small(leaves, BROADCAST_ROWS), "leaf")
+    bodies = (lines.groupBy("body", "leaf", "text_id").agg(F.any_value("tokens").alias("tokens"))
+              .groupBy("body", "leaf").agg(F.count("*").alias("texts"), F.any_value("tokens").alias("tokens")))
+    templates = written(_templates(written(bodies, "bodies"), min_texts), "line-templates")
+    lines = written(lines.select("doc_id", "text_id", "line", "body")
+                    .join(sent_if_small(templates, BROADCAST_ROWS), "body", "left")
+                    .select("doc_id", "text_id", "line", F.coalesce("template", "body").alias("template")), "template-lines")
+    texts = lines.groupBy("template", "text_id").agg(F.min(F.struct("doc_id", "line")).alias("first"))
+    recurring = written(texts.groupBy("template").agg(F.count("*").alias("texts"), F.min("first").alias("first"))
+                        .where(F.col("texts") >= min_texts).select("template", "first"), "recurring-templates")
+    return (lines.join(sent_if_small(recurring, BROADCAST_ROWS), "template")
+            .where(F.struct("doc_id", "line") != F.col("first")).select("doc_id", "line"))
 
 
 def drop_repeated_lines(documents: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
@@ -121,8 +104,9 @@ def drop_repeated_lines(documents: DataFrame, min_texts: int = MIN_TEXTS) -> Dat
 
     Whole copies of one text count once, so their lines are not boilerplate for
     that. No document is dropped: one may be left with an empty text. A null text
-    stays null; blank lines stay where they are. Other columns pass through. Rows
-    that repeat a doc_id lose the same lines.
+    stays null; blank lines stay where they are. Other columns pass through, but for
+    those named ``n_lines`` or ``n_dropped``, which the new ones replace. Rows that
+    repeat a doc_id lose the same lines.
     """
     dropped = (repeated_lines(documents.select("doc_id", "text"), min_texts)
                .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line").alias("_lines")))
@@ -131,6 +115,6 @@ def drop_repeated_lines(documents: DataFrame, min_texts: int = MIN_TEXTS) -> Dat
     n_lines = F.coalesce(F.size(F.split("text", "\n")), F.lit(0))
     kept = documents.join(dropped, documents["doc_id"] == dropped["_doc"], "left")
     return kept.select(*[F.when(F.col("_lines").isNull(), F.col("text")).otherwise(text).alias("text") if c == "text"
-                         else documents[c] for c in documents.columns],
+                         else documents[c] for c in documents.columns if c not in ("n_lines", "n_dropped")],
                        F.when(F.col("text").isNull(), 0).otherwise(n_lines).alias("n_lines"),
                        F.coalesce(F.size("_lines"), F.lit(0)).alias("n_dropped"))

@@ -1,7 +1,8 @@
 """Labelled web pages, composed by rule, from which the main-text model learns.
 
 A page nests an article among menus, banners, adverts and other side matter, in
-layouts that real sites share: by element, by class name or by plain containers.
+layouts that real sites share: by element, by a telling or a meaningless class name,
+in plain containers or table cells, or as bare text with line breaks.
 Words are invented, so that only structure can be learned. Elements of the
 article carry the attribute ``data-main``.
 """
@@ -35,17 +36,31 @@ def _side(rng: random.Random, kind: str) -> str:
     if kind in ("menu", "share") or kind == "footer" and rng.random() < 0.4:
         items = "".join(f'<li><a href="/x">{_text(rng, 1, 3)}</a></li>' for _ in range(rng.randint(3, 8)))
         inner = f"<ul>{items}</ul>"
+        if rng.random() < 0.15:
+            return inner
     elif kind == "comments":
         inner = "".join(f'<div class="comment"><p>{_text(rng, 4, 60)}</p></div>' for _ in range(rng.randint(1, 5)))
     elif kind == "form":
         inner = f"<label>{_text(rng, 1, 4)}</label><input><button>{_text(rng, 1, 2)}</button>"
     else:
         inner = rng.choice(["{}", "<p>{}</p>", "<h3>{}</h3>", '<a href="/x">{}</a>']).format(_text(rng, 2, 25))
-    name = rng.choice(SIDE[kind])
     if kind in ELEMENT and rng.random() < 0.6:
         return f"<{ELEMENT[kind]}>{inner}</{ELEMENT[kind]}>"
     tag = rng.choice(["div", "div", "section", "aside"])
-    return f'<{tag} {rng.choice(["class", "class", "id"])}="{name}">{inner}</{tag}>'
+    return f"<{tag}{_named(rng, SIDE[kind], 0.8)}>{inner}</{tag}>"
+
+
+def _named(rng: random.Random, names: list[str], telling: float) -> str:
+    """A class or id that tells what an element is, or else a meaningless one or none."""
+    if rng.random() < telling:
+        return f' {rng.choice(["class", "class", "id"])}="{rng.choice(names)}"'
+    return rng.choice(["", f' class="{"".join(rng.choices("bcdfgxz", k=4))}-{rng.randint(1, 99)}"'])
+
+
+def _bare_article(rng: random.Random) -> str:
+    """Text straight in its container, parted by line breaks."""
+    texts = [_text(rng, 12, 120) for _ in range(rng.randint(1, 6))]
+    return rng.choice(["<br>", "<br><br>", "<br/>\n"]).join(texts)
 
 
 def _article(rng: random.Random) -> str:
@@ -66,9 +81,20 @@ def _article(rng: random.Random) -> str:
             parts.append(f"<blockquote data-main><p data-main>{_text(rng, 5, 50)}</p></blockquote>")
         else:
             parts.append(_side(rng, rng.choice(["advert", "aside", "share", "form", "notice"])))
-    tag = rng.choice(["article", "article", "main", "div", "section"])
-    name = f' class="{rng.choice(ARTICLE)}"' if tag == "div" or rng.random() < 0.3 else ""
-    return f"<{tag}{name} data-main>{''.join(parts)}</{tag}>"
+    return "".join(parts)
+
+
+def _contained(rng: random.Random, article: str) -> str:
+    """The article in an element of its own, named for what it is in about half of the pages."""
+    kind = rng.random()
+    if kind < 0.35:
+        tag = rng.choice(["article", "main"])
+        return f"<{tag}{_named(rng, ARTICLE, 0.2)} data-main>{article}</{tag}>"
+    if kind < 0.9:
+        tag = rng.choice(["div", "div", "section"])
+        return f"<{tag}{_named(rng, ARTICLE, 0.4)} data-main>{article}</{tag}>"
+    aside = f"<td>{_side(rng, 'menu')}</td>" * (rng.random() < 0.5)
+    return f"<table><tr>{aside}<td data-main>{article}</td></tr></table>"
 
 
 def labelled_page(seed: int) -> str:
@@ -76,7 +102,11 @@ def labelled_page(seed: int) -> str:
     rng = random.Random(seed)
     above = [_side(rng, k) for k in ("notice", "banner", "menu", "advert") if rng.random() < 0.7]
     below = [_side(rng, k) for k in ("share", "comments", "aside", "form", "advert", "footer") if rng.random() < 0.55]
-    body = "".join(above) + _article(rng) + "".join(below)
-    for _ in range(rng.randint(0, 2)):
+    bare = rng.random() < 0.15
+    alone = rng.random() < (0.5 if bare else 0.15)
+    article = _bare_article(rng) if bare else _article(rng)
+    body = "".join(above) + (article if alone else _contained(rng, article)) + "".join(below)
+    mark = " data-main" * (bare and alone)
+    for _ in range(rng.randint(0, 2) * (not mark)):
         body = f'<div class="{rng.choice(["wrapper", "page", "container", "row"])}">{body}</div>'
-    return f"<html><head><title>{_text(rng, 2, 9)}</title></head><body>{body}</body></html>"
+    return f"<html><head><title>{_text(rng, 2, 9)}</title></head><body{mark}>{body}</body></html>"

@@ -1,5 +1,7 @@
 """Learned operators on held-out rows, and web pages with known text."""
 
+import time
+
 import pytest
 
 from martpulse.llm import html_text, language_id, quality
@@ -98,3 +100,27 @@ def test_marginals_equal_enumeration():
     total = sum(weights.values())
     for i, chance in enumerate(model.marginals(nodes)):
         assert chance == pytest.approx(sum(w for x, w in weights.items() if x[i]) / total)
+
+
+MENU = "<ul><li><a href='/a'>Home</a></li><li><a href='/b'>News</a></li><li><a href='/c'>Sport</a></li></ul>"
+LAYOUTS = ["<div>{p}</div>", "<div><h1>A headline</h1>{p}</div>", "{p}", "<h1>A headline</h1>{p}",
+           "<table><tr><td>" + MENU + "</td><td>{p}</td></tr></table>", "<div class='x1'><div class='qq-7'>{p}</div></div>"]
+
+
+@pytest.mark.parametrize("layout", [*LAYOUTS, "{br}", "<div>{br}</div>"])
+def test_article_in_layouts_without_names(prose, layout):
+    """Paragraphs and bare text are kept, the menu and the footer are not, whatever holds the article."""
+    model = html_text.learned_model()
+    texts = [prose(i, 50) for i in range(3)]
+    article = layout.format(p="".join(f"<p>{t}</p>" for t in texts), br="<br>".join(texts))
+    want = [" ".join(texts)] if "<br>" in article else ["A headline"] * ("headline" in layout) + texts
+    for page in ("{m}{a}<div class='footer'><p>Copyright 2020 Site</p></div>", "<nav>{m}</nav>{a}<footer>(c) Site</footer>"):
+        found = model.text(f"<html><body>{page.format(m=MENU, a=article)}</body></html>")
+        assert found.split("\n") == want
+
+
+@pytest.mark.parametrize("piece", ["<button>", "<div>", "<svg>", "<li>", "<div><li></li>", "<td><div>", "<p>x", "<div></p>"])
+def test_long_broken_pages_are_read_in_linear_time(piece):
+    start = time.process_time()
+    html_text.parse(piece * (400_000 // len(piece)))
+    assert time.process_time() - start < 20
