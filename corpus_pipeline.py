@@ -3,7 +3,9 @@
 Each stage takes (spark, docs, data_dir) and returns a DataFrame; ``run`` writes
 it as Parquet and reads it again as the next stage's documents. All but the last
 return the columns of ``documents``; the last returns token pieces with their
-places in training sequences.
+places in training sequences. Other columns of the documents pass through, whatever
+their names. Documents without text are no language and go first; an empty table
+gives no sequence.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martpulse.llm import decontamination, language_id, line_dedup, near_dedup, packing
+from martpulse.llm.frames import written
 from martpulse.llm.queries import table, tokenizer_file
 from martpulse.session import work_root
 
@@ -28,17 +31,24 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut boilerplate lines out of the texts; ``n_chars`` follows."""
-    cut = line_dedup.drop_repeated_lines(docs)
+    """Cut boilerplate lines out of the texts; ``n_chars`` follows, other columns keep their values."""
+    others = F.struct(F.lit(None).alias("_"), *[c for c in docs.columns if c not in ("doc_id", "text", "n_chars")])
+    cut = line_dedup.drop_repeated_lines(docs.select("doc_id", "text", others.alias("others")))
+    new = {"doc_id": "doc_id", "text": "text"}
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(docs.columns)
+        new["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType).alias("n_chars")
+    return cut.select(*[new.get(c, F.col("others")[c].alias(c)) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of every group of near duplicates."""
-    kept = near_dedup.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document, the one with the smallest id, of every group of near duplicates.
+
+    Of rows that repeat its id and text one stays; other texts under its id stay too.
+    """
+    kept = written(near_dedup.near_duplicates(docs).where("doc_id = component_id").groupBy("doc_id").agg(
+        F.count("*").alias("rows")), "kept-documents")
+    once, repeated = (docs.join(kept.where(rows), "doc_id", "left_semi").select(docs.columns) for rows in ("rows = 1", "rows > 1"))
+    return once.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
