@@ -32,14 +32,6 @@ def account_device_edges(startup_logs: DataFrame, event_logs: DataFrame) -> tupl
     return accounts, edges
 
 
-def connected_components(accounts: DataFrame, edges: DataFrame, checkpoint_every: int = 2) -> DataFrame:
-    """Component labels (uid, label) of an account-device graph; see ``_propagate_labels``."""
-    edges = _cut(edges.select("uid", "mid"))
-    parts = partitions_for(edges.count())
-    with shuffle_partitions(edges.sparkSession, parts):
-        return _propagate_labels(accounts, edges.coalesce(parts), checkpoint_every)
-
-
 def _propagate_labels(accounts: DataFrame, edges: DataFrame, checkpoint_every: int) -> DataFrame:
     """Label every account with the smallest account id of its component.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martpulse.functions.text import mask_phone_head, mask_phone_tail
+from martpulse.functions.text import mask_phone_tail
 from martpulse.functions.time import shop_time
 from martpulse.functions.values import MONEY, PHONE_PATTERN, is_money, money
 from martpulse.operators.common import once
@@ -135,13 +135,3 @@ def order_rejects(order_info: DataFrame) -> DataFrame:
                F.lit("bad_phone")),
         F.when(F.col("province_id").isNull(), F.lit("no_province")))
     return (rows.select("id", F.explode(F.array_compact(reasons)).alias("reason")))
-
-
-def stored_orders(order_info: DataFrame) -> DataFrame:
-    """Orders as the order table stores them: day, hour, decimal amount, masked phone."""
-    orders = parse_orders(order_info.dropDuplicates(["id"]))
-    return orders.where(F.col("create_ts").isNotNull()).select(
-        "id", "user_id", "province_id", "order_status", "payment_way",
-        mask_phone_head("consignee_tel").alias("consignee_tel"),
-        F.col("amount").alias("total_amount"), F.col("create_ts").alias("create_time"),
-        "create_date", "create_hour")

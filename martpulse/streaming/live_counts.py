@@ -1,7 +1,7 @@
 """Live dashboard counters as streams: events per minute and devices active in five minutes.
 
-Every micro-batch stores its distinct rows in narrow form and counts anew the
-windows it touched, from all stored rows of their days. The newest version of a
+Every micro-batch stores its distinct rows in narrow form, by day, and counts anew
+the windows it touched, from the stored rows of their minutes. The newest version of a
 window is its count, so rows count in their own window however late they come,
 and a replayed batch changes nothing.
 """
@@ -13,11 +13,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martpulse.functions.time import timestamp_day
 from martpulse.session import new_run_dir
 from martpulse.sources.sinks import latest_versions, read_versions, table_exists, write_version
 from martpulse.sources.tables import read_stream
-from martpulse.streaming.runner import JobPaths, days_of, run_to_end, start, state_partitions
+from martpulse.streaming.runner import JobPaths, run_to_end, start, state_partitions, within_reach
+
+
+#: The longest window of a counter.
+WINDOW_SECONDS = 300
 
 
 def _minute() -> F.Column:
@@ -43,18 +46,28 @@ def _window_ends() -> F.Column:
         F.unix_seconds(F.col("minute")) + i * 60))
 
 
+def _window_minutes() -> F.Column:
+    return F.transform(F.sequence(F.lit(1), F.lit(5)), lambda i: F.timestamp_seconds(
+        F.unix_seconds(F.col("window_end")) - i * 60))
+
+
 def _start_counter(spark: SparkSession, rows: DataFrame, paths: JobPaths, trigger: str | None,
-                   count: Callable[[DataFrame], DataFrame], window: str, touched: F.Column):
-    """Start a counter of ``rows``, which have a ``minute``; ``touched`` lists the windows a row counts in."""
+                   count: Callable[[DataFrame], DataFrame], window: str, touched: F.Column, minutes: F.Column):
+    """Start a counter of ``rows``, which have a ``minute``.
+
+    ``touched`` lists the windows a row counts in, ``minutes`` those that a window
+    holds; only stored rows of these minutes are read again.
+    """
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        new = batch.distinct().withColumn("day", timestamp_day("minute")).persist()
+        new = (batch.distinct().withColumn("at", F.unix_seconds("minute"))
+               .withColumn("day", F.expr("at div 86400")).persist())
         try:
-            days = days_of(new, "day")
-            if days:
+            near = within_reach(new, "at", WINDOW_SECONDS)
+            if near is not None:
                 write_version(new, f"{paths.table}/rows", batch_id, partition_by=["day"])
-                near = F.col("day").isin(days) | F.date_add("day", 1).isin(days) | F.date_sub("day", 1).isin(days)
-                known = read_versions(spark, f"{paths.table}/rows").where(near)
                 windows = new.select(F.explode(touched).alias(window)).distinct()
+                held = windows.select(F.explode(minutes).alias("minute")).distinct()
+                known = read_versions(spark, f"{paths.table}/rows").where(near).join(held, "minute", "left_semi")
                 write_version(count(known).join(windows, window, "left_semi"), f"{paths.table}/counts", batch_id)
         finally:
             new.unpersist()
@@ -64,14 +77,14 @@ def _start_counter(spark: SparkSession, rows: DataFrame, paths: JobPaths, trigge
 
 def start_events_per_minute(spark: SparkSession, events: DataFrame, paths: JobPaths, trigger: str | None = None):
     rows = events.select("log_id", "mid", "evid", _minute().alias("minute"))
-    return _start_counter(spark, rows, paths, trigger, minute_counts, "minute", F.array("minute"))
+    return _start_counter(spark, rows, paths, trigger, minute_counts, "minute", F.array("minute"), F.array("minute"))
 
 
 def start_rolling_active_devices(spark: SparkSession, starts: DataFrame, events: DataFrame, paths: JobPaths,
                                  trigger: str | None = None):
     pick = ["mid", "uid", _minute().alias("minute")]
     rows = starts.select(*pick).unionByName(events.select(*pick)).where(F.col("mid").isNotNull())
-    return _start_counter(spark, rows, paths, trigger, rolling_counts, "window_end", _window_ends())
+    return _start_counter(spark, rows, paths, trigger, rolling_counts, "window_end", _window_ends(), _window_minutes())
 
 
 def read_minute_counts(spark: SparkSession, table: str) -> DataFrame:
