@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martpulse.functions.time import shop_time
 from martpulse.operators import search as ops
 from martpulse.plans.sales import SALE_ROWS_SQL, sale_detail
+from martpulse.session import new_run_dir
 from martpulse.sources.tables import read_table
 
 # The search page's first load: this keyword on the latest order day.
@@ -23,22 +24,28 @@ def latest_order_day(spark: SparkSession, data_dir: str) -> str:
     return day.isoformat() if day is not None else "1970-01-01"
 
 
-def _day_sales(spark: SparkSession, data_dir: str, day: str | None) -> tuple[DataFrame, str]:
-    d = day or latest_order_day(spark, data_dir)
-    return sale_detail(spark, data_dir, day=d), d
+def _day_sales(spark: SparkSession, data_dir: str, day: str | None) -> DataFrame:
+    return sale_detail(spark, data_dir, day=day or latest_order_day(spark, data_dir))
+
+
+def day_sales_once(spark: SparkSession, data_dir: str, day: str) -> DataFrame:
+    """The day's sale rows, written and read back: ranking reads them twice, which must not repeat their joins."""
+    path = new_run_dir(spark, "day_sales")
+    sale_detail(spark, data_dir, day=day).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def keyword_hit_shares(spark: SparkSession, data_dir: str, day: str | None = None,
                        keyword: str = DEFAULT_KEYWORD) -> DataFrame:
     """Hit count and gender and age-band shares for a day and keyword."""
-    sales, _ = _day_sales(spark, data_dir, day)
+    sales = _day_sales(spark, data_dir, day)
     return ops.hit_shares(ops.keyword_hits(sales, ops.keyword_terms(spark, keyword)))
 
 
 def keyword_gender_counts(spark: SparkSession, data_dir: str, day: str | None = None,
                           keyword: str = DEFAULT_KEYWORD) -> DataFrame:
     """Hits of the two most frequent buyer genders."""
-    sales, _ = _day_sales(spark, data_dir, day)
+    sales = _day_sales(spark, data_dir, day)
     hits = ops.keyword_hits(sales, ops.keyword_terms(spark, keyword))
     return ops.top_groups(hits, "user_gender", "gender", 2)
 
@@ -46,7 +53,7 @@ def keyword_gender_counts(spark: SparkSession, data_dir: str, day: str | None =
 def keyword_age_counts(spark: SparkSession, data_dir: str, day: str | None = None,
                        keyword: str = DEFAULT_KEYWORD) -> DataFrame:
     """Hits of the hundred most frequent buyer ages."""
-    sales, _ = _day_sales(spark, data_dir, day)
+    sales = _day_sales(spark, data_dir, day)
     hits = ops.keyword_hits(sales, ops.keyword_terms(spark, keyword))
     return ops.top_groups(hits, "user_age", "age", 100)
 
@@ -55,7 +62,7 @@ def keyword_search_page(spark: SparkSession, data_dir: str, day: str | None = No
                         keyword: str = DEFAULT_KEYWORD, page: int = DEFAULT_PAGE,
                         size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """One page of hits ranked by BM25 relevance of the product name."""
-    sales, _ = _day_sales(spark, data_dir, day)
+    sales = day_sales_once(spark, data_dir, day or latest_order_day(spark, data_dir))
     scored = ops.bm25_scores(spark, sales, ops.keyword_terms(spark, keyword))
     return ops.search_page(scored, page, size).select("position", "order_detail_id", "sku_name", "score")
 
@@ -63,7 +70,7 @@ def keyword_search_page(spark: SparkSession, data_dir: str, day: str | None = No
 # Reference SQL (DuckDB, one view per input table) for the default search.
 
 # Tokens as the search splits names: Han characters alone, other letter/digit runs whole.
-_TOKENS = r"regexp_extract_all(regexp_replace(lower({x}), '(\p{{Han}})', ' \1 ', 'g'), '[\p{{L}}\p{{N}}]+')"
+TOKENS_SQL = r"regexp_extract_all(regexp_replace(lower({x}), '(\p{{Han}})', ' \1 ', 'g'), '[\p{{L}}\p{{N}}]+')"
 
 DEFAULT_SEARCH_SQL = """
 , day AS (SELECT max(CAST(TRY_CAST(create_time AS TIMESTAMP) AS DATE)) AS d FROM order_info
@@ -72,7 +79,7 @@ kw AS (SELECT list_distinct({kw}) AS terms),
 docs AS (SELECT sale.*, coalesce({tok}, []::VARCHAR[]) AS tokens FROM sale, day WHERE sale.dt = day.d),
 hits AS (SELECT docs.* FROM docs, kw
          WHERE len(kw.terms) > 0 AND len(list_filter(kw.terms, lambda t: NOT list_contains(docs.tokens, t))) = 0)
-""".format(kw=_TOKENS.format(x="'" + DEFAULT_KEYWORD + "'"), tok=_TOKENS.format(x="sku_name"))
+""".format(kw=TOKENS_SQL.format(x="'" + DEFAULT_KEYWORD + "'"), tok=TOKENS_SQL.format(x="sku_name"))
 
 KEYWORD_HIT_SHARES_SQL = SALE_ROWS_SQL + DEFAULT_SEARCH_SQL + """
 , c AS (SELECT COUNT(*) AS total,
