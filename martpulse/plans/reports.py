@@ -44,15 +44,15 @@ def realtime_total_report(spark: SparkSession, data_dir: str, day: str | None =
                               .where(F.col("create_time").startswith(d)))
               .where(F.col("create_date") == the_day)
               .agg(F.sum("amount").alias("order_amount")))
-    rows = [("dau", "Daily active devices", devices, "dau"),
-            ("new_mid", "New devices", devices, "new_mid"),
-            ("order_amount", "Order amount", orders, "order_amount")]
-    out = None
-    for rid, name, frame, col in rows:
-        part = frame.select(F.lit(rid).alias("id"), F.lit(name).alias("name"),
-                            F.col(col).cast("double").alias("value"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    return headline_rows(devices, devices, orders)
+
+
+def headline_rows(active: DataFrame, new: DataFrame, orders: DataFrame) -> DataFrame:
+    """The three headline figures as rows, from one-row frames with ``dau``, ``new_mid`` and ``order_amount``."""
+    rows = [("dau", "Daily active devices", active), ("new_mid", "New devices", new), ("order_amount", "Order amount", orders)]
+    parts = [frame.select(F.lit(i).alias("id"), F.lit(name).alias("name"), F.col(i).cast("double").alias("value"))
+             for i, name, frame in rows]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def _hours(spark: SparkSession) -> DataFrame:
@@ -104,7 +104,7 @@ def sale_search_report(spark: SparkSession, data_dir: str, day: str | None = Non
                        size: int = search.DEFAULT_PAGE_SIZE) -> DataFrame:
     """One nested row for a day and keyword: total, gender and age-band charts, one ranked page."""
     d = day or search.latest_order_day(spark, data_dir)
-    sales = search.sale_detail(spark, data_dir, day=d)
+    sales = search.day_sales_once(spark, data_dir, d)
     terms = search_ops.keyword_terms(spark, keyword)
     shares = search_ops.hit_shares(search_ops.keyword_hits(sales, terms))
     stat = F.array(

@@ -17,18 +17,21 @@ BATCHES = 4
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table's rows come from and which row of a key is the current one."""
+    """Where a table's rows come from, which row of a key is the current one, and what its folders stand for."""
     source: str
     arrival: str
     day: Column
     keys: list[str]
     order: list[str]
     first: bool = False
+    folder: str = "day"
 
     def rows(self, source: DataFrame) -> DataFrame:
         """Input rows with a day and all keys, each counted as one delivery."""
-        return (source.withColumn("day", self.day).withColumn("delivered", F.lit(1).cast("long"))
-                .dropna(subset=[k for k in self.keys if k != "id"]))
+        dated = source.withColumn("day", self.day).withColumn("delivered", F.lit(1).cast("long"))
+        if self.folder == "month":
+            dated = dated.withColumn("month", F.trunc("day", "month"))
+        return dated.dropna(subset=[k for k in self.keys if k != "id"])
 
     def current(self, versions: DataFrame) -> DataFrame:
         """One row per key, with the deliveries of all its versions.
@@ -43,11 +46,14 @@ class StoredTable:
 
 
 def stored_tables() -> dict[str, StoredTable]:
-    """A device's first start of a day, an order (its day never changes), and a user's latest profile."""
+    """A device's first start of a day, an order (its day never changes), and a user's latest profile.
+
+    Few profiles change on any one day of many years, so users lie in folders by month.
+    """
     return {
         "device_day": StoredTable("startup_logs", "log_id", epoch_ms_day("ts"), ["day", "mid"], ["ts", "log_id"], True),
         "orders": StoredTable("order_info", "seq", shop_date("create_time"), ["day", "id"], ["seq"]),
-        "users": StoredTable("user_info", "seq", timestamp_day("change_ts"), ["id"], ["seq"]),
+        "users": StoredTable("user_info", "seq", timestamp_day("change_ts"), ["id"], ["seq"], folder="month"),
     }
 
 
@@ -60,7 +66,7 @@ def store_in_batches(source: DataFrame, stored: StoredTable, table: str, batches
              *[(arrival > low) & (arrival <= high) for low, high in zip(ends, ends[1:])], arrival > ends[-1]]
     for batch_id, part in enumerate(parts):
         rows = stored.current(stored.rows(source.where(part)))
-        write_version(rows.hint("rebalance", "day"), table, batch_id, ["day"])
+        write_version(rows.hint("rebalance", stored.folder), table, batch_id, [stored.folder])
 
 
 def table_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +77,7 @@ def table_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
         source, table = read_table(spark, data_dir, stored.source), f"{root}/{name}"
         schema = stored.current(stored.rows(source)).schema.add("batch_id", "integer")
         store_in_batches(source, stored, table)
-        compact_versions(spark, table, stored.current, ["day"], schema)
+        compact_versions(spark, table, stored.current, [stored.folder], schema)
         counts.append(read_versions(spark, table, schema).groupBy(F.lit(name).alias("table_name"), "day")
                       .agg(F.sum("delivered").alias("delivered"), F.count("*").alias("stored")))
     devices, orders, users = counts

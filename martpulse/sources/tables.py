@@ -7,7 +7,8 @@ be replayed from files exactly as it would consume its topic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S = T.StringType()
@@ -98,10 +99,10 @@ def read_stream(spark: SparkSession, data_dir: str, name: str,
 
 def read_kafka_stream(spark: SparkSession, servers: str, topic: str,
                       starting_offsets: str = "latest", **options: str) -> DataFrame:
-    """Subscribe to one topic of text messages; the ``value`` column holds the text.
+    """Subscribe to one topic of text messages: (value, timestamp, partition, offset).
 
-    Needs the Kafka connector on the classpath. Offline, ``spark.readStream.text``
-    over a folder gives the same ``value`` column.
+    Needs the Kafka connector on the classpath. ``posts_from_messages`` and
+    ``records_from_messages`` turn the messages into what the jobs read.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", servers)
@@ -109,7 +110,32 @@ def read_kafka_stream(spark: SparkSession, servers: str, topic: str,
               .option("startingOffsets", starting_offsets))
     for key, value in options.items():
         reader = reader.option(key, value)
-    return reader.load().selectExpr("CAST(value AS STRING) AS value", "timestamp")
+    return reader.load().selectExpr("CAST(value AS STRING) AS value", "timestamp", "partition", "offset")
+
+
+def _message_id() -> Column:
+    """A number of its own for every message of a topic, ascending within a partition."""
+    return F.shiftleft(F.col("partition").cast("long"), 48) + F.col("offset")
+
+
+def posts_from_messages(messages: DataFrame) -> DataFrame:
+    """Messages of a topic of raw collector posts with the columns of ``log_posts``."""
+    return messages.select(_message_id().alias("post_id"), F.col("timestamp").alias("received_at"), F.col("value").alias("body"))
+
+
+def records_from_messages(messages: DataFrame, topic: str) -> DataFrame:
+    """Messages of one of the text topics with the columns that the jobs bind.
+
+    Log records (``startup``, ``event``) are numbered as posts, change records
+    (``order``, ``order_detail``, ``user``) as changes of one row.
+    """
+    number, record = _message_id(), F.col("value").alias("record")
+    if topic in ("startup", "event"):
+        return messages.select(number.alias("post_id"), record, F.lit(topic).alias("topic"))
+    # A change's number leaves room for the rows of one statement, which a message has no more than one of.
+    change = F.shiftleft(F.col("partition").cast("long"), 36) + F.col("offset")
+    return messages.select(change.alias("change_id"), F.lit(1).alias("row_no"), F.col("timestamp").alias("change_ts"),
+                           record, F.lit(topic).alias("topic"))
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
