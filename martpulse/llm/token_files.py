@@ -29,7 +29,8 @@ SHARDS_PER_FILE = 16
 SPARE = 2
 
 SHARD_SCHEMA = pa.schema([
-    ("block", pa.int32()), ("part", pa.int32()), ("n_tokens", pa.int64()), ("width", pa.int32()),
+    ("block", pa.int32()), ("part", pa.int32()), ("first_key", pa.int64()), ("last_key", pa.int64()),
+    ("n_tokens", pa.int64()), ("width", pa.int32()),
     ("levels", pa.list_(pa.binary())), ("keys", pa.binary()), ("fingerprints", pa.binary()),
     ("starts", pa.binary()), ("payload", pa.binary())])
 
@@ -43,38 +44,54 @@ def _mixed(keys: np.ndarray, seed: int) -> np.ndarray:
 
 @dataclass
 class PerfectHash:
-    """Levels of bits: a key belongs to the first level where it met no other, and its slot is that bit's rank."""
+    """Levels of bits: a key belongs to the first level where it met no other, and its slot is that bit's rank.
 
-    levels: list[np.ndarray]
+    A level is its number of bits, the bits in 64-bit words, and the number of bits set
+    before each word, so that a rank takes one step.
+    """
+
+    levels: list[tuple[int, np.ndarray, np.ndarray]]
 
     @classmethod
     def build(cls, keys: np.ndarray) -> PerfectHash:
         """Build for distinct keys."""
-        levels = []
+        levels, before = [], 0
         while len(keys):
-            places = _mixed(keys, len(levels)) % np.uint64(SPARE * len(keys))
-            taken = np.bincount(places.astype(np.int64), minlength=SPARE * len(keys))
-            levels.append(taken == 1)
+            size = SPARE * len(keys)
+            places = _mixed(keys, len(levels)) % np.uint64(size)
+            taken = np.bincount(places.astype(np.int64), minlength=size)
+            bits = np.zeros(-(-size // 64) * 64, bool)
+            bits[:size] = taken == 1
+            words = np.packbits(bits, bitorder="little").view("<u8")
+            counts = np.cumsum(np.bitwise_count(words), dtype=np.int64)
+            levels.append((size, words, np.concatenate([[0], counts[:-1]]) + before))
+            before += int(counts[-1])
             keys = keys[taken[places] != 1]
         return cls(levels)
 
     def slots(self, keys: np.ndarray) -> np.ndarray:
         """The slot of every key, from 0; a key that was not built in may get any slot or -1."""
-        found, open_, before = np.full(len(keys), -1, np.int64), np.arange(len(keys)), 0
-        for i, bits in enumerate(self.levels):
-            places = _mixed(keys[open_], i) % np.uint64(len(bits))
-            hit, ranks = bits[places], np.cumsum(bits)
-            found[open_[hit]] = before + ranks[places[hit]] - 1
-            open_, before = open_[~hit], before + int(ranks[-1])
+        found, open_ = np.full(len(keys), -1, np.int64), np.arange(len(keys))
+        for i, (size, words, ranks) in enumerate(self.levels):
+            places = _mixed(keys[open_], i) % np.uint64(size)
+            at, bit = (places >> np.uint64(6)).astype(np.int64), np.uint64(1) << (places & np.uint64(63))
+            word = words[at]
+            hit = (word & bit) > 0
+            found[open_[hit]] = (ranks[at] + np.bitwise_count(word & (bit - np.uint64(1))))[hit]
+            open_ = open_[~hit]
         return found
 
     def packed(self) -> list[bytes]:
-        return [len(b).to_bytes(8, "little") + np.packbits(b).tobytes() for b in self.levels]
+        return [size.to_bytes(8, "little") + words.tobytes() + ranks.astype("<i8").tobytes() for size, words, ranks in self.levels]
 
     @classmethod
     def unpacked(cls, levels: list[bytes]) -> PerfectHash:
-        return cls([np.unpackbits(np.frombuffer(b, np.uint8, offset=8), count=int.from_bytes(b[:8], "little")).astype(bool)
-                    for b in levels])
+        def level(data: bytes) -> tuple[int, np.ndarray, np.ndarray]:
+            half = (len(data) - 8) // 16
+            return (int.from_bytes(data[:8], "little"), np.frombuffer(data, "<u8", half, 8),
+                    np.frombuffer(data, "<i8", half, 8 + 8 * half))
+
+        return cls([level(data) for data in levels])
 
 
 def make_shard(block: int, part: int, records: dict[int, bytes]) -> dict:
@@ -85,7 +102,8 @@ def make_shard(block: int, part: int, records: dict[int, bytes]) -> dict:
     order = np.argsort(index.slots(keys))
     width = 2 if ids.max() < 1 << 16 else 4
     places = np.stack([np.concatenate([[0], ends[:-1]]), ends], axis=1)[order]
-    return {"block": block, "part": part, "n_tokens": len(ids), "width": width, "levels": index.packed(),
+    return {"block": block, "part": part, "first_key": int(keys.min()), "last_key": int(keys.max()),
+            "n_tokens": len(ids), "width": width, "levels": index.packed(),
             "keys": keys.astype("<i8").tobytes(), "starts": places.astype("<i8").tobytes(),
             "fingerprints": _mixed(keys[order], -2).astype("<u4").tobytes(), "payload": ids.astype(f"<u{width}").tobytes()}
 
@@ -135,11 +153,26 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, end_id: i
         if records:
             yield pa.RecordBatch.from_pylist([make_shard(block, part, records)], SHARD_SCHEMA)
 
-    (dealt.mapInArrow(shards, "block int, part int, n_tokens long, width int, levels array<binary>, keys binary, "
+    (dealt.mapInArrow(shards, "block int, part int, first_key long, last_key long, n_tokens long, width int, "
+                              "levels array<binary>, keys binary, "
                               "fingerprints binary, starts binary, payload binary")
      .write.option("maxRecordsPerFile", SHARDS_PER_FILE).option("compression", "zstd").parquet(path))
 
 
+def document_ids(shards: DataFrame, doc_id: int) -> np.ndarray | None:
+    """The ids of one document, or None if the files don't have it.
+
+    Only the shard whose range of keys holds it is read, and its index leads to the ids.
+    """
+    own = shards.where((F.col("first_key") <= doc_id) & (F.col("last_key") >= doc_id)).toLocalIterator()
+    for row in own:
+        shard = Shard(row.asDict())
+        (start, end), = shard.places(np.array([doc_id], np.int64)).tolist()
+        if start >= 0:
+            return shard.ids(start, end)
+    return None
+
+
 def read_token_files(shards: DataFrame) -> DataFrame:
     """(doc_id, start, n_tokens, ids_crc32) of every document in token files, each looked up by its key.
 

@@ -19,7 +19,7 @@ SPACE_RUN = re.compile(r"\s\s")
 #: Stands between chunks that are encoded in one call; chunks that hold it are encoded alone.
 MARK = "\x01"
 #: Chunks remembered by one worker; a full memory starts afresh.
-REMEMBERED = 1_200_000
+REMEMBERED = 800_000
 #: Characters of texts whose new chunks are encoded together.
 GROUP_CHARS = 1_000_000
 

@@ -141,6 +141,37 @@ def test_templates_are_found_beside_other_lines_of_their_leaf(docs, prose):
     assert sorted(r["doc_id"] for r in found) == [*range(1, 60), *range(61, 120)]
 
 
+def test_lines_with_words_changed_anywhere_share_a_template(docs, prose):
+    """Two of sixty words differ at random places; the group keeps one line in all."""
+    rng, pattern, texts = random.Random(6), prose(8, 60).split(), []
+    for i in range(300):
+        words = list(pattern)
+        for at in rng.sample(range(3, 60), 2):
+            words[at] = f"{words[at]}{'abcdefghij'[i % 10]}{'klmnopqrst'[i // 10 % 10]}"
+        texts.append(f"{prose(i * 10 + 1, 30)}\n{' '.join(words)}")
+    found = line_dedup.repeated_lines(docs(texts)).collect()
+    assert sorted((r["doc_id"], r["line"]) for r in found) == [(i, 1) for i in range(1, 300)]
+
+
+def test_equal_lines_against_counting(docs, odd_texts):
+    """Among lines of three tokens, which have no variable places, the repeated ones are those in ten texts."""
+    rng = random.Random(9)
+    texts = odd_texts + ["\n".join(f"{rng.choice('abcdef')} {rng.choice('gh')} {rng.choice('ij')}" for _ in range(rng.randrange(6)))
+                         for _ in range(90)]
+    holders = {}
+    for text in filter(None, texts):
+        for line in set(text.split("\n")):
+            holders.setdefault(" ".join(WORD.findall(line)), set()).add(text)
+    want, seen = [], set()
+    for i, text in enumerate(texts):
+        for k, line in enumerate((text or "").split("\n")):
+            tokens = WORD.findall(line)
+            if len(tokens) == 3 and len(holders[" ".join(tokens)]) >= 10:
+                want += [(i, k)] if line in seen else []
+                seen.add(line)
+    assert want and sorted((r["doc_id"], r["line"]) for r in line_dedup.repeated_lines(docs(texts)).collect()) == want
+
+
 def test_sentences_with_frequent_words_are_no_template(docs, prose):
     texts = [f"I think that {('the', 'a', 'my', 'this')[i % 4]} {prose(i, 2)}" for i in range(200)]
     assert line_dedup.repeated_lines(docs(texts), 10).count() == 0

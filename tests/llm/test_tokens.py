@@ -70,7 +70,12 @@ def test_token_files_round_trip(spark, docs, tokenizer, prose, odd_texts, tmp_pa
     path = tokenizer("word_bpe_49k.json")
     texts = [(7 * i - 20, t) for i, t in enumerate(odd_texts + [prose(i, 3 * i) for i in range(60)])]
     token_files.write_token_files(docs(texts), path, str(tmp_path / "shards"))
-    rows = token_files.read_token_files(spark.read.parquet(str(tmp_path / "shards"))).collect()
+    shards = spark.read.parquet(str(tmp_path / "shards"))
+    rows = token_files.read_token_files(shards).collect()
+    for doc_id, text in texts[::17]:
+        assert token_files.document_ids(shards, doc_id).tolist() == whole(path, text) + [2]
+        assert shards.where(f"first_key <= {doc_id} AND last_key >= {doc_id}").count() == 1
+    assert token_files.document_ids(shards, 0) is None
     want, start = {}, 0
     for doc_id, text in texts:
         ids = whole(path, text) + [2]
