@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martpulse.llm import decontamination, language_id, line_dedup, near_dedup, packing
-from martpulse.llm.frames import written
+from martpulse.llm.frames import sent_if_small, written
 from martpulse.llm.queries import table, tokenizer_file
 from martpulse.session import work_root
 
 #: Documents of whose n-grams the best language knows a smaller share are rejected.
 LEAST_KNOWN = 0.25
+#: Ids that may be sent to every task, 8 bytes each; more are joined by a shuffle of the documents.
+BROADCAST_ROWS = 1_000_000
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,10 +47,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Of rows that repeat its id and text one stays; other texts under its id stay too.
     """
-    kept = written(near_dedup.near_duplicates(docs).where("doc_id = component_id").groupBy("doc_id").agg(
-        F.count("*").alias("rows")), "kept-documents")
-    once, repeated = (docs.join(kept.where(rows), "doc_id", "left_semi").select(docs.columns) for rows in ("rows = 1", "rows > 1"))
-    return once.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
+    found = written(near_dedup.near_duplicates(docs).select("doc_id", "component_id"), "components")
+    copies = written(found.where("doc_id != component_id").select("doc_id").distinct(), "near-copies")
+    repeated = written(found.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    copies, repeated = (sent_if_small(ids, BROADCAST_ROWS) for ids in (copies, repeated))
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    several = kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(several)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
