@@ -95,9 +95,10 @@ def page_rank(edges: DataFrame, damping: float = DAMPING, precision: float = 1e-
               rounds_per_check: int = 10) -> DataFrame:
     """Weighted PageRank of a directed graph given as (src, dst, weight) rows.
 
-    The mass of pages without outgoing edges goes to a virtual page that
-    spreads it evenly over all pages one round later; the fixed point is the
-    usual one with dangling mass shared evenly. Rounds are chained
+    The mass of pages without outgoing edges is shared evenly by all pages. As
+    that gives each page the same share of a constant, it is left out of the
+    rounds and made up for at the end, by scaling the ranks to a sum of 1: no page
+    is linked with all others. Rounds are chained
     ``rounds_per_check`` at a time in one plan, then checkpointed and checked.
     Every rank is at least (1 - damping) / n, so iteration stops when the
     estimated remaining L1 error falls below ``precision`` times that bound.
@@ -117,29 +118,23 @@ def _page_rank(spark: SparkSession, edges: DataFrame, damping: float, precision:
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "page string, rank double, position int")
-    virtual = "\u0000dangling"
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("total"))
     links = (edges.join(out_weight, "src")
              .select("src", "dst", (F.col("weight") / F.col("total")).alias("p")))
-    dangling = (nodes.join(out_weight.select(F.col("src").alias("page")), "page", "left_anti")
-                .select(F.col("page").alias("src"), F.lit(virtual).alias("dst"), F.lit(1.0).alias("p")))
-    spread = nodes.select(F.lit(virtual).alias("src"), F.col("page").alias("dst"), F.lit(1.0 / n).alias("p"))
-    matrix = _cut(links.unionByName(dangling).unionByName(spread))
-    return _iterate_ranks(spark, nodes, matrix, n, damping, precision, rounds_per_check, virtual)
+    # An edge of no weight to itself keeps a page without incoming edges among the ranks.
+    own = nodes.select(F.col("page").alias("src"), F.col("page").alias("dst"), F.lit(0.0).alias("p"))
+    return _iterate_ranks(nodes, _cut(links.unionByName(own)), n, damping, precision, rounds_per_check)
 
 
-def _iterate_ranks(spark: SparkSession, nodes: DataFrame, matrix: DataFrame, n: int, damping: float,
-                   precision: float, rounds_per_check: int, virtual: str) -> DataFrame:
-    tolerance = precision * (1 - damping) / n
-    ranks = nodes.select("page", F.lit(1.0 / n).alias("rank")).unionByName(
-        spark.createDataFrame([(virtual, 0.0)], "page string, rank double"))
-    ranks = _cut(ranks)
+def _iterate_ranks(nodes: DataFrame, matrix: DataFrame, n: int, damping: float,
+                   precision: float, rounds_per_check: int) -> DataFrame:
+    tolerance = precision * (1 - damping) ** 2 / n  # the ranks' sum is at least 1 - damping before it is scaled to 1
+    ranks = _cut(nodes.select("page", F.lit(1.0 / n).alias("rank")))
 
     def step(r: DataFrame) -> DataFrame:
         flow = (matrix.join(r.withColumnRenamed("page", "src"), "src")
                 .groupBy(F.col("dst").alias("page")).agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
-        return flow.select("page", F.when(F.col("page") == virtual, F.col("inflow"))
-                           .otherwise(F.lit((1 - damping) / n) + F.lit(damping) * F.col("inflow")).alias("rank"))
+        return flow.select("page", (F.lit((1 - damping) / n) + F.lit(damping) * F.col("inflow")).alias("rank"))
 
     previous_change = None
     while True:
@@ -154,6 +149,6 @@ def _iterate_ranks(spark: SparkSession, nodes: DataFrame, matrix: DataFrame, n:
         if change < tolerance or _small_enough(change, previous_change, rounds_per_check, tolerance, damping):
             break
         previous_change = change
-    real = ranks.where(F.col("page") != virtual)
-    return global_positions(real, [F.col("rank").desc(), F.col("page").try_cast("decimal(38,0)").asc_nulls_last(),
-                                   F.col("page").asc()])
+    total = ranks.agg(F.sum("rank")).first()[0]
+    order = [F.col("rank").desc(), F.col("page").try_cast("decimal(38,0)").asc_nulls_last(), F.col("page").asc()]
+    return global_positions(ranks.withColumn("rank", F.col("rank") / total), order)

@@ -61,6 +61,11 @@ def hit_shares(hits: DataFrame) -> DataFrame:
         F.count_if(age < 20).alias("a1"),
         F.count_if((age >= 20) & (age < 30)).alias("a2"),
         F.count_if(age >= 30).alias("a3"))
+    return shares_of(counts)
+
+
+def shares_of(counts: DataFrame) -> DataFrame:
+    """The shares of one row of counts: total, m and f by gender, a1 to a3 by age band."""
     total = F.col("total")
     return counts.select(
         "total",

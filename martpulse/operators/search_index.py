@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martpulse.functions.time import whole_periods
-from martpulse.operators.search import B, K1, with_tokens
+from martpulse.operators.search import B, K1, shares_of, with_tokens
 
 #: The token of the list of all lines; names have no empty token.
 ALL_LINES = ""
@@ -72,6 +72,26 @@ def with_buyers(lines: DataFrame, profiles: DataFrame) -> DataFrame:
             .withColumn("user_age", whole_periods(F.col("birthday"), F.col("dt"))).drop("birthday"))
 
 
+def hit_cube(index: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Lines per day and token: in all (``level`` 3), by gender (1) and by age (2) of the buyer."""
+    lines = with_buyers(index.where(F.col("token") != ALL_LINES), profiles)
+    sets = [["dt", "bucket", "token"], ["dt", "bucket", "token", "user_gender"], ["dt", "bucket", "token", "user_age"]]
+    return lines.groupingSets(sets, "dt", "bucket", "token", "user_gender", "user_age").agg(
+        F.grouping_id().cast("int").alias("level"), F.count("*").alias("lines"))
+
+
+def cube_shares(cube: DataFrame, day: str, term: str) -> DataFrame:
+    """What ``hit_shares`` gives for a keyword of one token, from the token's few rows in the cube."""
+    def lines(level: int, where: F.Column | None = None) -> F.Column:
+        of_level = F.col("level") == level
+        return F.coalesce(F.sum(F.when(of_level if where is None else of_level & where, F.col("lines"))), F.lit(0))
+
+    gender, age = F.col("user_gender"), F.col("user_age")
+    return shares_of(lists_of(cube, day, [term]).agg(
+        lines(3).alias("total"), lines(1, gender == "M").alias("m"), lines(1, gender == "F").alias("f"),
+        lines(2, age < 20).alias("a1"), lines(2, (age >= 20) & (age < 30)).alias("a2"), lines(2, age >= 30).alias("a3")))
+
+
 def token_counts(index: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per day and token: its lines, its appearances, and the lines by gender and age band of the buyer."""
     age = F.col("user_age")

@@ -15,7 +15,8 @@ from martpulse.operators import search, search_index
 from martpulse.plans.sales import SALE_ROWS_SQL
 from martpulse.plans.search import TOKENS_SQL
 from martpulse.session import new_run_dir
-from martpulse.sources.sinks import compact_versions, latest_versions, read_versions, table_exists, write_version
+from martpulse.sources.sinks import (compact_versions, last_batch, latest_versions, read_versions, table_exists,
+                                     write_version)
 from martpulse.sources.tables import read_stream
 from martpulse.streaming.runner import JobPaths, run_to_end, state_partitions
 from martpulse.streaming.sale_detail_job import (read_sale_table, read_user_lookup, start_sale_detail_job,
@@ -60,9 +61,27 @@ def search_stored_sales(spark: SparkSession, paths: JobPaths, day: str, keyword:
     return sales.join(found, "order_detail_id").select("position", *sales.columns, "score")
 
 
+def _cube(spark: SparkSession, paths: JobPaths, user_table: str) -> str:
+    """The folder of the cube that holds all finished batches of the index and of the profiles."""
+    return f"{paths.root}/cube/{last_batch(spark, _index(paths))}-{last_batch(spark, user_table)}"
+
+
+def store_hit_cube(spark: SparkSession, paths: JobPaths, user_table: str) -> None:
+    """Count the lines of every token by gender and age, for searches of one word; to be run now and then beside the job."""
+    cube = search_index.hit_cube(read_index(spark, paths), read_user_lookup(spark, user_table))
+    cube.hint("rebalance", "dt", "bucket").write.mode("overwrite").partitionBy("dt", "bucket").parquet(_cube(spark, paths, user_table))
+
+
 def stored_hit_shares(spark: SparkSession, paths: JobPaths, user_table: str, day: str, keyword: str) -> DataFrame:
-    """Hit count and gender and age-band shares of a day and keyword, from the keyword's lists."""
-    hits = search_index.matching_lines(read_index(spark, paths), day, search.keyword_terms(spark, keyword))
+    """Hit count and gender and age-band shares of a day and keyword.
+
+    A keyword of one token is answered from the cube if that is up to date, any
+    other one from the keyword's lists.
+    """
+    terms, cube = search.keyword_terms(spark, keyword), _cube(spark, paths, user_table)
+    if len(terms) == 1 and table_exists(spark, f"{cube}/_SUCCESS"):
+        return search_index.cube_shares(spark.read.parquet(cube), day, terms[0])
+    hits = search_index.matching_lines(read_index(spark, paths), day, terms)
     return search.hit_shares(search_index.with_buyers(hits, read_user_lookup(spark, user_table)))
 
 
