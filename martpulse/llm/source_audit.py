@@ -35,7 +35,8 @@ BLOCK_COUNTS = 1 << 18
 HELD_TERMS = 1 << 19
 #: UTF-8 bytes of letters and of characters beyond ASCII stay, A-Z in lower case; all others part terms.
 LETTERS = bytes(b if b >= 0x80 else ord(chr(b).lower()) if chr(b).isalpha() else 0x20 for b in range(256))
-COUNTS = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.string()), ("count", pa.int64()), ("docs", pa.int64())])
+COUNTS = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.string()), ("count", pa.int64()),
+                    ("docs", pa.int64())])
 VALUES = "lang string, source string, part string, item string, value long"
 
 
@@ -194,7 +195,8 @@ def audit_sources(documents: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
                                  (F.min("source").over(term) == F.col("source")).alias("first"))
                    .where(F.col("term").isNull() | (F.col("docs") >= min_docs)).drop("docs"), "source-terms")
     sources = kept.groupBy("lang", "source").agg(
-        F.sum("count").alias("total"), F.count("term").alias("counts"), F.count_if(F.col("first") & F.col("term").isNotNull()).alias("terms"))
+        F.sum("count").alias("total"), F.count("term").alias("counts"),
+        F.count_if(F.col("first") & F.col("term").isNotNull()).alias("terms"))
     language = Window.partitionBy("lang")
     sources = written(sources.select("lang", "source", "total", F.sum("terms").over(language).alias("terms"),
                                      F.sum("counts").over(language).alias("counts")), "sources")
