@@ -36,7 +36,8 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
     """
     lines = (spark.read.text(f"{root}/archive") if table_exists(spark, f"{root}/archive")
              else spark.createDataFrame([], "value string, log_date date"))
-    bodies = lines.select(F.col("log_date").cast("date").alias("log_date"), F.col("value").alias("body"), F.monotonically_increasing_id().alias("post_id"))
+    bodies = lines.select(F.col("log_date").cast("date").alias("log_date"), F.col("value").alias("body"),
+                          F.monotonically_increasing_id().alias("post_id"))
     topic = F.when(F.col("type") == "startup", "startup").otherwise("event")
     return (ingest.parse_log_posts(bodies, "log_date").withColumn("topic", topic)
             .withColumnRenamed("client_ts", "ts").drop("post_id", "parsed"))
