@@ -74,22 +74,29 @@ def _smallest(values: np.ndarray, length: int) -> np.ndarray:
     return np.unique(values)
 
 
+def _versions(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text")
+
+
 def phrases(documents: DataFrame, window: int = WINDOW, phrase: int = PHRASE) -> DataFrame:
-    """(doc_id, text_id, phrases): the phrase hashes that stand for a document's windows."""
+    """(doc_id, version, text_id, phrases): the phrase hashes that stand for a document's windows.
+
+    ``version`` tells texts apart that share a doc_id.
+    """
     def batches(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in found:
             ids, hashes = [], []
-            for text in b.column(1):
+            for text in b.column(2):
                 words = _words(text.as_py())
                 ids.append(hashlib.md5(b" ".join(words)).digest())
                 hashes.append(_smallest(_runs[0](_word_hashes(words), phrase), window - phrase + 1).view(np.int64)
                               if len(words) >= window else np.empty(0, np.int64))
             yield pa.RecordBatch.from_arrays(
-                [b.column(0), pa.array(ids, pa.binary()), pa.array(hashes, pa.list_(pa.int64()))],
-                ["doc_id", "text_id", "phrases"])
+                [b.column(0), b.column(1), pa.array(ids, pa.binary()), pa.array(hashes, pa.list_(pa.int64()))],
+                ["doc_id", "version", "text_id", "phrases"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        batches, "doc_id long, text_id binary, phrases array<long>")
+    return _versions(documents).mapInArrow(
+        batches, "doc_id long, version long, text_id binary, phrases array<long>")
 
 
 def _locate(texts: list[list[bytes]], wanted: list[np.ndarray], phrase: int) -> Iterator[np.ndarray]:
@@ -114,39 +121,42 @@ def _locate(texts: list[list[bytes]], wanted: list[np.ndarray], phrase: int) ->
 
 
 def windows(documents: DataFrame, window: int = WINDOW, phrase: int = PHRASE) -> DataFrame:
-    """(doc_id, start, h1, h2) of every window around a recurring phrase; documents come with their ``phrases``."""
+    """(doc_id, version, start, h1, h2) of every window around a recurring phrase; documents come with their ``phrases``."""
     def batches(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in (part for whole in found for part in (whole.slice(i, SHARD) for i in range(0, len(whole), SHARD))):
-            texts = [_words(t.as_py()) for t in b.column(1)]
-            wanted = [np.array(p.as_py(), np.int64) for p in b.column(2)]
-            for doc_id, words, places in zip(b.column(0).to_pylist(), texts, _locate(texts, wanted, phrase)):
+            texts = [_words(t.as_py()) for t in b.column(2)]
+            wanted = [np.array(p.as_py(), np.int64) for p in b.column(3)]
+            keys = zip(b.column(0).to_pylist(), b.column(1).to_pylist())
+            for (doc_id, version), words, places in zip(keys, texts, _locate(texts, wanted, phrase)):
                 edges = np.zeros(len(words) + 2, np.int64)
                 np.add.at(edges, np.maximum(places - (window - phrase), 0), 1)
                 np.add.at(edges, places + 1, -1)
                 starts = np.flatnonzero(np.cumsum(edges)[:max(0, len(words) - window + 1)] > 0)
                 h = _word_hashes(words)
-                h1, h2 = (r(h ^ (h >> np.uint64(s)), window)[starts] for r, s in zip(_runs, (0, 32), strict=True))
+                h1, h2 = (run(items, window)[starts] for run, items in zip(_runs, (h, h ^ (h >> np.uint64(32)))))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(starts), doc_id)), pa.array(starts, pa.int32()), pa.array(h1.view(np.int64)),
-                     pa.array((h2 >> np.uint64(32)).astype(np.uint32).view(np.int32))], ["doc_id", "start", "h1", "h2"])
+                    [pa.array(np.full(len(starts), doc_id)), pa.array(np.full(len(starts), version)),
+                     pa.array(starts, pa.int32()), pa.array(h1.view(np.int64)),
+                     pa.array((h2 >> np.uint64(32)).astype(np.uint32).view(np.int32))],
+                    ["doc_id", "version", "start", "h1", "h2"])
 
-    return documents.select("doc_id", "text", "phrases").mapInArrow(
-        batches, "doc_id long, start int, h1 long, h2 int")
+    return documents.select("doc_id", "version", "text", "phrases").mapInArrow(
+        batches, "doc_id long, version long, start int, h1 long, h2 int")
 
 
 def repeated_windows(documents: DataFrame, found: DataFrame) -> DataFrame:
-    """(doc_id, starts): windows whose words also start in a document with a smaller id; ``found``: see phrases."""
+    """(doc_id, version, starts): windows whose words also start in a document with a smaller id; ``found``: see phrases."""
     first = found.groupBy("text_id").agg(F.min("doc_id").alias("doc_id"))
-    rows = found.select("doc_id", "text_id", F.explode("phrases").alias("phrase"))
+    rows = found.select("doc_id", "version", "text_id", F.explode("phrases").alias("phrase"))
     recurring = (rows.groupBy("phrase").agg(F.min("text_id").alias("a"), F.max("text_id").alias("b"))
                  .where("a != b").select("phrase"))
     held = (rows.join(first, ["doc_id", "text_id"]).join(recurring, "phrase")
-            .groupBy("doc_id").agg(F.collect_set("phrase").alias("phrases")))
-    places = written(windows(documents.join(held, "doc_id")), "text-windows")
+            .groupBy("doc_id", "version").agg(F.collect_set("phrase").alias("phrases")))
+    places = written(windows(_versions(documents).join(held, ["doc_id", "version"])), "text-windows")
     earliest = written(places.groupBy("h1", "h2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
                        .where("first < last").drop("last"), "earliest")  # a join of two written sides can split hot keys
     return (places.join(earliest, ["h1", "h2"]).where(F.col("doc_id") > F.col("first"))
-            .groupBy("doc_id").agg(F.collect_set("start").alias("starts")))
+            .groupBy("doc_id", "version").agg(F.collect_set("start").alias("starts")))
 
 
 def cut_repeated_passages(documents: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -160,9 +170,9 @@ def cut_repeated_passages(documents: DataFrame, window: int = WINDOW) -> DataFra
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     found = written(phrases(texts, window), "phrases")
     first = found.groupBy("text_id").agg(F.min("doc_id").alias("first"))
-    copies = (found.join(first, "text_id").where(F.col("doc_id") > F.col("first")).select("doc_id").distinct()
+    copies = (found.join(first, "text_id").where(F.col("doc_id") > F.col("first")).select("doc_id", "version").distinct()
               .withColumn("starts", F.array(F.lit(-1))))
-    cuts = written(repeated_windows(texts, found).unionByName(copies), "cuts").groupBy("doc_id").agg(
+    cuts = written(repeated_windows(texts, found).unionByName(copies), "cuts").groupBy("doc_id", "version").agg(
         F.flatten(F.collect_list("starts")).alias("starts"))
 
     def batches(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,7 +189,7 @@ def cut_repeated_passages(documents: DataFrame, window: int = WINDOW) -> DataFra
                 [b.column(0), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
                  pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
 
-    return texts.join(cuts, "doc_id", "left").select("doc_id", "text", "starts").mapInArrow(
+    return _versions(texts).join(cuts, ["doc_id", "version"], "left").select("doc_id", "text", "starts").mapInArrow(
         batches, "doc_id long, n_words long, n_removed long, kept string")
 
 

@@ -106,6 +106,21 @@ def test_repeated_passages(docs, prose, odd_texts):
     assert found == without_repeats(texts)
 
 
+def test_windows_are_told_apart_by_both_hashes(docs, prose):
+    wanted = substring_dedup.phrases(docs([prose(3, 300), prose(4, 300)]))
+    rows = substring_dedup.windows(docs([prose(3, 300), prose(4, 300)]).withColumn(
+        "version", F.xxhash64("text")).join(wanted, ["doc_id", "version"])).collect()
+    assert len(rows) == len({r["h1"] for r in rows}) == len({r["h2"] for r in rows}) == 2 * 251
+
+
+def test_texts_that_share_an_id_have_their_own_passages_cut(docs, prose):
+    part, other = prose(3, 60), prose(6, 70)
+    texts = [(1, part), (2, f"{other} {part}"), (2, other), (2, other), (None, part)]
+    rows = substring_dedup.cut_repeated_passages(docs(texts)).collect()
+    assert sorted((r["doc_id"] or 0, r["n_words"], r["n_removed"], r["kept"]) for r in rows) == [
+        (0, 60, 0, part), (1, 60, 0, part), (2, 70, 0, other), (2, 70, 0, other), (2, 130, 60, other)]
+
+
 def test_run_hashes_depend_on_content_alone():
     items = np.random.default_rng(1).integers(0, 1 << 63, 500).astype(np.uint64)
     items[300:400] = items[100:200]
