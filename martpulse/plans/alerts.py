@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from martpulse.operators import alerts as ops
 from martpulse.operators.orders import distinct_orders
 from martpulse.operators.users import latest_users
+from martpulse.session import computed
 from martpulse.sources.tables import read_table
 
 
 def sliding_device_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device and five-minute window (every five seconds): events, coupon accounts, clicks."""
-    events = ops.distinct_device_events(read_table(spark, data_dir, "event_logs"))
-    return ops.sliding_activity(events)
+    return ops.windows_in(computed(lambda logs: ops.activity_spans(ops.distinct_device_events(logs)),
+                                   read_table(spark, data_dir, "event_logs")))
 
 
 def coupon_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
