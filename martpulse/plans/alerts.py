@@ -29,6 +29,12 @@ def _kept(spark: SparkSession, data_dir: str):
     return kept, ops.alert_accounts(kept, events)
 
 
+def _named(logs: DataFrame) -> DataFrame:
+    """The accounts that each kept alert names: (mid, ts, uid)."""
+    events = ops.distinct_device_events(logs)
+    return ops.alert_accounts(ops.kept_alerts(events), events)
+
+
 def coupon_alert_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerting minutes per device and hour of day, to see when coupon farms work."""
     events = ops.distinct_device_events(read_table(spark, data_dir, "event_logs"))
@@ -50,11 +56,10 @@ def alerted_account_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alerted_account_orders(spark: SparkSession, data_dir: str, shop_offset: str = "+08:00") -> DataFrame:
     """Orders placed by accounts after a coupon-abuse alert named them, for review before shipping."""
-    _, named = _kept(spark, data_dir)
     orders = distinct_orders(read_table(spark, data_dir, "order_info"), "user_id")
     placed = F.when(F.col("create_ts").isNotNull(), F.concat("create_time", F.lit(shop_offset)).try_cast("timestamp"))
-    return ops.alerted_account_orders(named, orders.select(F.col("id").alias("order_id"), "user_id", placed.alias("placed_at"))
-                                      .where("placed_at is not null"))
+    orders = orders.select(F.col("id").alias("order_id"), "user_id", placed.alias("placed_at")).where("placed_at is not null")
+    return computed(lambda logs: ops.alerted_account_orders(_named(logs), orders), read_table(spark, data_dir, "event_logs"))
 
 
 # Reference SQL (DuckDB, one view per input table) stating what each query returns.
