@@ -37,8 +37,8 @@ def _named(logs: DataFrame) -> DataFrame:
 
 def coupon_alert_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerting minutes per device and hour of day, to see when coupon farms work."""
-    events = ops.distinct_device_events(read_table(spark, data_dir, "event_logs"))
-    return ops.alerts_by_hour(ops.kept_alerts(events))
+    return computed(lambda logs: ops.alerts_by_hour(ops.kept_alerts(ops.distinct_device_events(logs))),
+                    read_table(spark, data_dir, "event_logs"))
 
 
 def alert_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from martpulse.sources.tables import SCHEMAS
 QUERIES = [
     alerts.sliding_device_activity,
     alerts.alerted_account_orders,
+    alerts.coupon_alert_minutes,
 ]
 
 
