@@ -20,7 +20,7 @@ def sliding_device_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coupon_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coupon-abuse alerts, one per device and minute, with their evidence."""
-    return ops.coupon_alerts(read_table(spark, data_dir, "event_logs"))
+    return computed(ops.coupon_alerts, read_table(spark, data_dir, "event_logs"))
 
 
 def _kept(spark: SparkSession, data_dir: str):

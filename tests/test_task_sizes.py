@@ -10,6 +10,7 @@ QUERIES = [
     alerts.sliding_device_activity,
     alerts.alerted_account_orders,
     alerts.coupon_alert_minutes,
+    alerts.coupon_alerts,
 ]
 
 
