@@ -3,7 +3,7 @@
 import pytest
 
 from martpulse import session
-from martpulse.plans import alerts
+from martpulse.plans import alerts, recommend
 from martpulse.sources.tables import SCHEMAS
 
 QUERIES = [
@@ -11,6 +11,7 @@ QUERIES = [
     alerts.alerted_account_orders,
     alerts.coupon_alert_minutes,
     alerts.coupon_alerts,
+    recommend.account_item_recommendations,
 ]
 
 
