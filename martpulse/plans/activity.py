@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martpulse.operators import activity as ops
+from martpulse.session import computed
 from martpulse.sources.tables import read_table
 
 
@@ -68,7 +69,7 @@ def approx_daily_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary row per device over both logs."""
-    return ops.device_profile(_starts(spark, data_dir), _events(spark, data_dir))
+    return computed(ops.device_profile, _starts(spark, data_dir), _events(spark, data_dir))
 
 
 # Reference SQL (DuckDB, one view per input table) stating what each query returns.

@@ -3,7 +3,7 @@
 import pytest
 
 from martpulse import session
-from martpulse.plans import alerts, recommend
+from martpulse.plans import activity, alerts, recommend
 from martpulse.sources.tables import SCHEMAS
 
 QUERIES = [
@@ -12,6 +12,7 @@ QUERIES = [
     alerts.coupon_alert_minutes,
     alerts.coupon_alerts,
     recommend.account_item_recommendations,
+    activity.device_profile,
 ]
 
 
