@@ -5,6 +5,7 @@ import pytest
 from martpulse import session
 from martpulse.plans import activity, alerts, recommend
 from martpulse.sources.tables import SCHEMAS
+from martpulse.streaming import live_counts
 
 QUERIES = [
     alerts.sliding_device_activity,
@@ -13,6 +14,7 @@ QUERIES = [
     alerts.coupon_alerts,
     recommend.account_item_recommendations,
     activity.device_profile,
+    live_counts.events_per_minute_stream,
 ]
 
 
