@@ -5,7 +5,7 @@ import pytest
 from martpulse import session
 from martpulse.plans import activity, alerts, recommend
 from martpulse.sources.tables import SCHEMAS
-from martpulse.streaming import coupon_alert_job, live_counts
+from martpulse.streaming import coupon_alert_job, live_counts, metrics
 
 QUERIES = [
     alerts.sliding_device_activity,
@@ -15,6 +15,7 @@ QUERIES = [
     recommend.account_item_recommendations,
     activity.device_profile,
     live_counts.events_per_minute_stream,
+    metrics.batch_metrics,
     coupon_alert_job.coupon_alert_job,
 ]
 
