@@ -43,8 +43,7 @@ def coupon_alert_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts raised, devices alerted and accounts named, per day."""
-    _, named = _kept(spark, data_dir)
-    return ops.alert_daily_summary(named)
+    return computed(lambda logs: ops.alert_daily_summary(_named(logs)), read_table(spark, data_dir, "event_logs"))
 
 
 def alerted_account_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

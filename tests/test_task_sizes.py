@@ -17,6 +17,7 @@ QUERIES = [
     live_counts.events_per_minute_stream,
     metrics.batch_metrics,
     coupon_alert_job.coupon_alert_job,
+    alerts.alert_daily_summary,
 ]
 
 
