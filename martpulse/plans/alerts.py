@@ -23,12 +23,6 @@ def coupon_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return computed(ops.coupon_alerts, read_table(spark, data_dir, "event_logs"))
 
 
-def _kept(spark: SparkSession, data_dir: str):
-    events = ops.distinct_device_events(read_table(spark, data_dir, "event_logs"))
-    kept = ops.kept_alerts(events)
-    return kept, ops.alert_accounts(kept, events)
-
-
 def _named(logs: DataFrame) -> DataFrame:
     """The accounts that each kept alert names: (mid, ts, uid)."""
     events = ops.distinct_device_events(logs)
@@ -49,8 +43,7 @@ def alert_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def alerted_account_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts named in alerts with their current level and gender."""
     profiles = latest_users(read_table(spark, data_dir, "user_info"))
-    _, named = _kept(spark, data_dir)
-    return ops.alerted_account_profiles(named, profiles)
+    return computed(lambda logs: ops.alerted_account_profiles(_named(logs), profiles), read_table(spark, data_dir, "event_logs"))
 
 
 def alerted_account_orders(spark: SparkSession, data_dir: str, shop_offset: str = "+08:00") -> DataFrame:

@@ -18,6 +18,7 @@ QUERIES = [
     metrics.batch_metrics,
     coupon_alert_job.coupon_alert_job,
     alerts.alert_daily_summary,
+    alerts.alerted_account_profiles,
 ]
 
 
