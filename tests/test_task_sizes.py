@@ -19,6 +19,7 @@ QUERIES = [
     coupon_alert_job.coupon_alert_job,
     alerts.alert_daily_summary,
     alerts.alerted_account_profiles,
+    live_counts.rolling_active_devices,
 ]
 
 
