@@ -295,3 +295,7 @@ def test_recommendations_of_busy_accounts(spark, monkeypatch):
     assert {str(r[3]) for r in rows} == {"1.414213562"}
     monkeypatch.setattr(recommend, "PART", 3)  # the same pairs from several groups of an account
     assert sorted(rows) == sorted(tuple(r) for r in recommend.recommendations(events, *none).collect())
+
+
+def test_a_post_is_read_as_a_map_once():
+    assert ingest._fields("from_json(body)").count("from_json(body)") == 1
