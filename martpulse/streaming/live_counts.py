@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from martpulse.session import new_run_dir
 from martpulse.sources.sinks import latest_versions, read_versions, table_exists, write_version
 from martpulse.sources.tables import read_stream
-from martpulse.streaming.runner import JobPaths, run_to_end, start, state_partitions, within_reach
+from martpulse.streaming.runner import JobPaths, batch_shuffles, run_to_end, start, state_partitions, within_reach
 
 
 #: The longest window of a counter.
@@ -59,6 +59,10 @@ def _start_counter(spark: SparkSession, rows: DataFrame, paths: JobPaths, trigge
     holds; only stored rows of these minutes are read again.
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        with batch_shuffles(spark, batch):
+            store(batch, batch_id)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
         new = (batch.distinct().withColumn("at", F.unix_seconds("minute"))
                .withColumn("day", F.expr("at div 86400")).persist())
         try:
