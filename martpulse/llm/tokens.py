@@ -10,6 +10,7 @@ one piece.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterable, Iterator
 
@@ -18,21 +19,29 @@ import numpy as np
 SPACE_RUN = re.compile(r"\s\s")
 #: Stands between chunks that are encoded in one call; chunks that hold it are encoded alone.
 MARK = "\x01"
-#: Chunks remembered by one worker; a full memory starts afresh.
-REMEMBERED = 800_000
+#: Ends of sentences and clauses that may follow a word in its chunk.
+STOPS = ".,"
+#: Chunks that one worker remembers in each of two halves of its memory; a full half replaces the older one.
+REMEMBERED = 300_000
 #: Characters of texts whose new chunks are encoded together.
 GROUP_CHARS = 1_000_000
 
 
 class ChunkEncoder:
-    """Encodes texts with a ``tokenizers`` file into little-endian unsigned 32-bit ids."""
+    """Encodes texts with a ``tokenizers`` file into little-endian unsigned 32-bit ids.
+
+    It uses one thread, since tasks already keep every core busy.
+    """
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._ids: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+        self._word_ends = self._ending_ids()
         self._break = self._whole("\n")
         self._mark = np.frombuffer(self._whole("\n" + MARK), "<u4")
 
@@ -52,11 +61,18 @@ class ChunkEncoder:
         yield from self._encode_group(group)
 
     def _encode_group(self, texts: list[str | None]) -> Iterator[bytes]:
-        split = [self._chunks(text) for text in texts]
-        self._learn(set().union(*filter(None, split)))
-        for text, chunks in zip(texts, split):
-            if chunks:
-                yield b"".join(map(self._ids.__getitem__, chunks))[len(self._break):]
+        chunks, ends = [], []
+        for text in texts:
+            chunks += self._chunks(text) or ()
+            ends.append(len(chunks))
+        ids = list(map(self._ids.get, chunks))
+        gaps = [i for i, found in enumerate(ids) if found is None]
+        self._learn({chunks[i] for i in gaps})
+        for i in gaps:
+            ids[i] = self._ids[chunks[i]]
+        for text, start, end in zip(texts, [0, *ends], ends):
+            if end > start:
+                yield b"".join(ids[start:end])[len(self._break):]
             else:
                 yield self._whole(text) if text else b""
 
@@ -74,24 +90,60 @@ class ChunkEncoder:
         return [np.array(e.ids, "<u4").tobytes()
                 for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _ending_ids(self) -> np.ndarray | None:
+        """For each id, whether it ends a word; None for a tokenizer that doesn't tell."""
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        if not suffix:
+            return None
+        vocabulary = self._tokenizer.get_vocab()
+        ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        return ends
+
     def _learn(self, chunks: set[str]) -> None:
         """Remember the ids of new chunks; one that starts with no line break follows a space."""
-        new = [c for c in chunks if c not in self._ids]
-        if not new:
+        known = {c: self._older[c] for c in chunks if c in self._older}
+        if len(self._ids) + len(chunks) > REMEMBERED:
+            self._ids, self._older = {}, self._ids
+        self._ids.update(known)
+        kinds: tuple[list[str], ...] = [], [], []
+        for c in chunks:
+            if c not in known:
+                kinds[self._n_words(c)].append(c)
+        for n_words, own in enumerate(kinds):
+            groups = [own[i:i + 64] for i in range(0, len(own), 64)]
+            between = "" if n_words else "\n" + MARK
+            texts = [between.join(c if c[:1] == "\n" else " " + c for c in g) for g in groups]
+            for group, ids in zip(groups, self._all(texts) if texts else []):
+                if n_words:
+                    self._take_words(group, ids, n_words)
+                else:
+                    self._take_apart(group, ids)
+
+    def _n_words(self, chunk: str) -> int:
+        """1 for letters alone, 2 for letters and a stop, which is a word of its own; else 0, for not known."""
+        if self._word_ends is None:
+            return 0
+        word = chunk.removeprefix("\n")
+        return 1 if word.isalpha() else 2 if word[-1:] in STOPS and word[:-1].isalpha() else 0
+
+    def _take_words(self, chunks: list[str], data: bytes, n_words: int) -> None:
+        """Share ids out to chunks that have at least ``n_words`` words each; more are seen by their total."""
+        ends = 4 * np.flatnonzero(self._word_ends[np.frombuffer(data, "<u4")]) + 4
+        if len(ends) != n_words * len(chunks) or ends[-1] != len(data):
+            self._learn_alone(chunks)
             return
-        if len(self._ids) + len(new) > REMEMBERED:
-            self._ids = {}
-            new = list(chunks)
-        groups = [new[i:i + 64] for i in range(0, len(new), 64)]
-        texts = [("\n" + MARK).join(c if c[:1] == "\n" else " " + c for c in g) for g in groups]
-        for group, ids in zip(groups, self._all(texts)):
-            self._take_apart(group, ids)
+        stops = ends[n_words - 1::n_words].tolist()
+        self._ids.update((c, data[s:e]) for c, s, e in zip(chunks, [0, *stops], stops))
+
+    def _learn_alone(self, chunks: list[str]) -> None:
+        self._ids.update(zip(chunks, self._all([c if c[:1] == "\n" else " " + c for c in chunks])))
 
     def _take_apart(self, chunks: list[str], data: bytes) -> None:
         """Share the ids of marked-off chunks out to them."""
         ends = 4 * np.flatnonzero(np.frombuffer(data, "<u4") == self._mark[-1]) + 4
         if len(ends) != len(chunks) - 1 or any(MARK in c for c in chunks):
-            self._ids.update((c, self._whole(c if c[:1] == "\n" else " " + c)) for c in chunks)
+            self._learn_alone(chunks)
             return
         starts = [0, *ends.tolist()]
         stops = [s - 4 * len(self._mark) for s in starts[1:]] + [len(data)]

@@ -7,7 +7,7 @@ from itertools import accumulate
 import numpy as np
 import pytest
 
-from martpulse.llm import packing, token_files
+from martpulse.llm import packing, token_files, tokens
 from martpulse.llm.tokens import ChunkEncoder
 
 STRANGE = ["a  b\t c\x1cd \x85 e\xa0f", " lead", "trail  \n\n", "\n\n x'll don't  ́e é", "ΑΣ ΣΑΣ",
@@ -29,6 +29,19 @@ def test_chunks_give_the_ids_of_whole_texts(tokenizer, prose, odd_texts, name):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole(tokenizer(name), text)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_full_memory_keeps_chunks_in_use(tokenizer, monkeypatch, name):
+    monkeypatch.setattr(tokens, "REMEMBERED", 40)
+    encoder, often = ChunkEncoder(tokenizer(name)), "Often, these words\nrecur."
+    for i in range(5):
+        rare = " ".join(f"{'abcde'[i]}{c}{end}" for c in "fghijklmnopqr" for end in ("", ",", "!?"))
+        assert np.frombuffer(encoder.encode(rare), "<u4").tolist() == whole(tokenizer(name), rare)
+        if i:
+            monkeypatch.setattr(encoder, "_all", None)
+        assert np.frombuffer(encoder.encode(often), "<u4").tolist() == whole(tokenizer(name), often)
+        monkeypatch.setattr(encoder, "_all", ChunkEncoder._all.__get__(encoder))
+
+
 def checksum(ids):
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
