@@ -100,7 +100,7 @@ def pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_i
         encode_all = encoder(tokenizer).encode_all
         for b in found:
             rows = []
-            for doc_id, ids in zip(b.column(0).to_pylist(), encode_all(text.as_py() for text in b.column(1))):
+            for doc_id, ids in zip(b.column(0).to_pylist(), encode_all(b.column(1))):
                 ids += end
                 rows += [(doc_id, i, s, n, zlib.crc32(ids[4 * s:4 * (s + n)]))
                          for i, (s, n) in enumerate(cut(len(ids) // 4, capacity))]

@@ -143,8 +143,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, end_id: i
         encode_all = encoder(tokenizer).encode_all
         block, part, size, records = None, 0, 0, {}
         for b in found:
-            texts = (text.as_py() for text in b.column(2))
-            for own, key, ids in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), encode_all(texts)):
+            for own, key, ids in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), encode_all(b.column(2))):
                 if records and (own != block or size >= SHARD_BYTES * 2 and key not in records):
                     yield pa.RecordBatch.from_pylist([make_shard(block, part, records)], SHARD_SCHEMA)
                     part, size, records = part + 1, 0, {}

@@ -4,33 +4,57 @@ A byte-pair tokenizer never merges across the step from a word to the white
 space after it, so a text may be cut in front of every single space or line
 break and its chunks encoded apart. Chunks repeat far more often than they are
 new: a dictionary of their ids takes most of the work from the tokenizer and
-changes no id. Texts with runs of white space, which do merge, are encoded in
-one piece.
+changes no id. Texts are cut and put together by the column, so only distinct
+chunks are looked up. Texts with runs of white space, which do merge, are encoded
+in one piece.
 """
 
 from __future__ import annotations
 
 import os
-import re
-from collections.abc import Iterable, Iterator
+import string
+from collections.abc import Iterator
+from itertools import batched, chain, pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-SPACE_RUN = re.compile(r"\s\s")
-#: Stands between chunks that are encoded in one call; chunks that hold it are encoded alone.
+SPACE = r"[\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+#: Texts that can't be cut: white space comes first or in runs.
+IN_ONE_PIECE = rf"\A{SPACE}|{SPACE}{SPACE}"
+#: A word that stands between chunks whose number of words isn't known.
 MARK = "\x01"
-#: Ends of sentences and clauses that may follow a word in its chunk.
-STOPS = ".,"
-#: Chunks that one worker remembers in each of two halves of its memory; a full half replaces the older one.
+#: Chunks that one worker keeps, besides new ones, when it remembers twice as many.
 REMEMBERED = 300_000
-#: Characters of texts whose new chunks are encoded together.
-GROUP_CHARS = 1_000_000
+#: Bytes of texts that are cut and looked up together, and of those whose ids are put together at once.
+GROUP_BYTES, RUN_BYTES = 6_000_000, 1_000_000
+#: New chunks that are encoded as one text, as every text has its cost.
+JOINED = 64
+#: Such texts in one call of the tokenizer.
+CALL = 100
+
+
+class Runs:
+    """Runs of ids, one after another in ``ids``, with the length of each."""
+
+    def __init__(self, ids: np.ndarray, sizes: np.ndarray):
+        self.ids, self.sizes = ids, sizes
+        self._starts = np.cumsum(sizes, dtype=np.int64) - sizes
+
+    def taken(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the runs at the given places, and where each one's start, with the end of the last."""
+        sizes = self.sizes[at]
+        ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        return self.ids[np.repeat(self._starts[at] - ends[:-1], sizes) + np.arange(ends[-1])], ends
 
 
 class ChunkEncoder:
     """Encodes texts with a ``tokenizers`` file into little-endian unsigned 32-bit ids.
 
-    It uses one thread, since tasks already keep every core busy.
+    It uses one thread, since tasks already keep every core busy. Remembered chunks
+    are a column of strings, with their ids one after another in an array: a fraction
+    of the memory of a dictionary.
     """
 
     def __init__(self, path: str):
@@ -39,115 +63,126 @@ class ChunkEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._ids: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
-        self._word_ends = self._ending_ids()
-        self._break = self._whole("\n")
-        self._mark = np.frombuffer(self._whole("\n" + MARK), "<u4")
+        self._suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._bounding = self._bounding_ids()
+        self._break, self._mark = self._all(["\n", MARK])
+        self._chunks = pa.array([], pa.large_string())
+        self._memory = Runs(np.empty(0, "<u4"), np.empty(0, np.int32))
+        self._used = np.empty(0, np.int32)
+        self._groups = 0
 
     def encode(self, text: str | None) -> bytes:
         """The ids of one whole text (none for a null or empty one)."""
-        return next(self.encode_all([text]))
-
-    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """The ids of each text. New chunks of several texts are encoded in one call, as every call has its cost."""
-        group, size = [], 0
-        for text in texts:
-            group.append(text)
-            size += len(text or "")
-            if size >= GROUP_CHARS:
-                yield from self._encode_group(group)
-                group, size = [], 0
-        yield from self._encode_group(group)
-
-    def _encode_group(self, texts: list[str | None]) -> Iterator[bytes]:
-        chunks, ends = [], []
-        for text in texts:
-            chunks += self._chunks(text) or ()
-            ends.append(len(chunks))
-        ids = list(map(self._ids.get, chunks))
-        gaps = [i for i, found in enumerate(ids) if found is None]
-        self._learn({chunks[i] for i in gaps})
-        for i in gaps:
-            ids[i] = self._ids[chunks[i]]
-        for text, start, end in zip(texts, [0, *ends], ends):
-            if end > start:
-                yield b"".join(ids[start:end])[len(self._break):]
-            else:
-                yield self._whole(text) if text else b""
+        return next(self.encode_all(pa.array([text], pa.string())))
+
+    def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text of a column."""
+        for start, end in _runs(texts, GROUP_BYTES):
+            yield from self._encode_group(pc.fill_null(texts.slice(start, end - start).cast(pa.large_string()), ""))
+
+    def _encode_group(self, texts: pa.Array) -> Iterator[bytes]:
+        whole = pc.match_substring_regex(texts, IN_ONE_PIECE)
+        chunks = self._cut(pc.if_else(whole, "", texts))
+        offsets = chunks.offsets.to_numpy()
+        at, memory = self._looked_up(chunks.flatten())
+        del chunks
+        for first, last in _runs(texts, RUN_BYTES):
+            ids, ends = memory.taken(at[offsets[first]:offsets[last]])
+            bounds = ends[offsets[first:last + 1] - offsets[first]].tolist()
+            for i, (start, end) in enumerate(pairwise(bounds), first):
+                own = self._all([texts[i].as_py()])[0] if whole[i].as_py() else ids[start + len(self._break):end]
+                yield own.tobytes()
 
     @staticmethod
-    def _chunks(text: str | None) -> list[str] | None:
-        """The chunks of a text, or None if it can't be cut; the first one starts with an added line break."""
-        if not text or text[0].isspace() or SPACE_RUN.search(text):
-            return None
-        return ("\n" + text).replace("\n", " \n").split(" ")[1:]
-
-    def _whole(self, text: str) -> bytes:
-        return self._all([text])[0]
-
-    def _all(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _ending_ids(self) -> np.ndarray | None:
-        """For each id, whether it ends a word; None for a tokenizer that doesn't tell."""
-        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
-        if not suffix:
-            return None
+    def _cut(texts: pa.Array) -> pa.LargeListArray | pa.ListArray:
+        """The chunks of each text; the first one starts with an added line break."""
+        lines = pc.replace_substring(texts, "\n", " \n")
+        return pc.split_pattern(pc.utf8_replace_slice(lines, 0, 0, "\n"), " ")
+
+    def _looked_up(self, chunks: pa.Array) -> tuple[np.ndarray, Runs]:
+        """Where each chunk is among the remembered ones, and the ids of those; new chunks are encoded."""
+        coded = pa.chunked_array([self._chunks, chunks]).dictionary_encode().chunks[-1]
+        at, n_known = coded.indices.to_numpy(), len(self._chunks)
+        self._chunks = coded.dictionary
+        if len(self._chunks) > n_known:
+            new = self._encoded(self._chunks.slice(n_known).to_pylist())
+            self._memory = Runs(np.concatenate([self._memory.ids, new.ids]),
+                                np.concatenate([self._memory.sizes, new.sizes]))
+            self._used = np.concatenate([self._used, np.zeros_like(new.sizes)])
+        self._groups += 1
+        self._used[at] = self._groups
+        memory = self._memory
+        if len(self._chunks) > 2 * REMEMBERED:
+            self._forget(n_known)
+        return at, memory
+
+    def _forget(self, n_known: int) -> None:
+        """Keep the chunks after the first ``n_known`` and, of those, the ones last used."""
+        last_used = np.argsort(-self._used[:n_known], kind="stable")[:REMEMBERED]
+        kept = np.concatenate([np.sort(last_used), np.arange(n_known, len(self._chunks))])
+        self._memory = Runs(self._memory.taken(kept)[0], self._memory.sizes[kept])
+        self._chunks, self._used = self._chunks.take(pa.array(kept)), self._used[kept]
+
+    def _all(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _bounding_ids(self) -> np.ndarray:
+        """For each id, whether it ends a word or, if the tokenizer doesn't mark ends, starts with a space or line break."""
         vocabulary = self._tokenizer.get_vocab()
-        ends = np.zeros(max(vocabulary.values()) + 1, bool)
-        ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-        return ends
-
-    def _learn(self, chunks: set[str]) -> None:
-        """Remember the ids of new chunks; one that starts with no line break follows a space."""
-        known = {c: self._older[c] for c in chunks if c in self._older}
-        if len(self._ids) + len(chunks) > REMEMBERED:
-            self._ids, self._older = {}, self._ids
-        self._ids.update(known)
-        kinds: tuple[list[str], ...] = [], [], []
-        for c in chunks:
-            if c not in known:
-                kinds[self._n_words(c)].append(c)
+        bounding = np.zeros(max(vocabulary.values()) + 1, bool)
+        bounding[[i for token, i in vocabulary.items()
+                  if (token.endswith(self._suffix) if self._suffix else token[0] in "ĠĊ")]] = True
+        return bounding
+
+    def _encoded(self, chunks: list[str]) -> Runs:
+        """The ids of new chunks."""
+        kinds: tuple[list[int], ...] = [], [], []
+        for i, chunk in enumerate(chunks):
+            kinds[self._n_words(chunk)].append(i)
+        order, ids, sizes = [], [], []
         for n_words, own in enumerate(kinds):
-            groups = [own[i:i + 64] for i in range(0, len(own), 64)]
-            between = "" if n_words else "\n" + MARK
-            texts = [between.join(c if c[:1] == "\n" else " " + c for c in g) for g in groups]
-            for group, ids in zip(groups, self._all(texts) if texts else []):
-                if n_words:
-                    self._take_words(group, ids, n_words)
-                else:
-                    self._take_apart(group, ids)
+            between = "" if n_words else f" {MARK}"
+            groups = ([c if c[:1] == "\n" else " " + c for c in map(chunks.__getitem__, g)] for g in batched(own, JOINED))
+            calls = (zip(some, self._all([between.join(g) for g in some])) for some in batched(groups, CALL))
+            for group, found in chain.from_iterable(calls):
+                shares = self._shares(found, len(group), n_words)
+                if shares is None:
+                    alone = self._all(group)
+                    found, shares = np.concatenate(alone), list(map(len, alone))
+                elif not n_words:
+                    found = found[found != self._mark[0]]
+                ids.append(found)
+                sizes.append(shares)
+            order += own
+        found, back = Runs(np.concatenate(ids), np.concatenate(sizes).astype(np.int32)), np.argsort(order)
+        return Runs(found.taken(back)[0], found.sizes[back])
 
     def _n_words(self, chunk: str) -> int:
-        """1 for letters alone, 2 for letters and a stop, which is a word of its own; else 0, for not known."""
-        if self._word_ends is None:
-            return 0
+        """1 for letters alone, 2 for letters and signs, which are a word of their own; else 0, for not known.
+
+        Without marked ends of words, every chunk but white space counts as one.
+        """
         word = chunk.removeprefix("\n")
-        return 1 if word.isalpha() else 2 if word[-1:] in STOPS and word[:-1].isalpha() else 0
-
-    def _take_words(self, chunks: list[str], data: bytes, n_words: int) -> None:
-        """Share ids out to chunks that have at least ``n_words`` words each; more are seen by their total."""
-        ends = 4 * np.flatnonzero(self._word_ends[np.frombuffer(data, "<u4")]) + 4
-        if len(ends) != n_words * len(chunks) or ends[-1] != len(data):
-            self._learn_alone(chunks)
-            return
-        stops = ends[n_words - 1::n_words].tolist()
-        self._ids.update((c, data[s:e]) for c, s, e in zip(chunks, [0, *stops], stops))
-
-    def _learn_alone(self, chunks: list[str]) -> None:
-        self._ids.update(zip(chunks, self._all([c if c[:1] == "\n" else " " + c for c in chunks])))
-
-    def _take_apart(self, chunks: list[str], data: bytes) -> None:
-        """Share the ids of marked-off chunks out to them."""
-        ends = 4 * np.flatnonzero(np.frombuffer(data, "<u4") == self._mark[-1]) + 4
-        if len(ends) != len(chunks) - 1 or any(MARK in c for c in chunks):
-            self._learn_alone(chunks)
-            return
-        starts = [0, *ends.tolist()]
-        stops = [s - 4 * len(self._mark) for s in starts[1:]] + [len(data)]
-        self._ids.update((c, data[s:e]) for c, s, e in zip(chunks, starts, stops))
+        if not self._suffix:
+            return int(word != "")
+        return 1 if word.isalpha() else 2 if word.rstrip(string.punctuation).isalpha() else 0
+
+    def _shares(self, ids: np.ndarray, n: int, n_words: int) -> np.ndarray | None:
+        """How many of the ids belong to each of ``n`` joined chunks; None if the ids don't tell."""
+        if not n_words:
+            marks = np.flatnonzero(ids == self._mark[0])
+            return np.diff(marks, prepend=-1, append=len(ids)) - 1 if self._suffix and len(marks) == n - 1 else None
+        bounds = np.flatnonzero(self._bounding[ids])
+        if len(bounds) != n * n_words or (bounds[-1] != len(ids) - 1 if self._suffix else bounds[0]):
+            return None
+        return np.diff(bounds[n_words - 1::n_words], prepend=-1) if self._suffix else np.diff(bounds, append=len(ids))
+
+
+def _runs(texts: pa.Array, size: int) -> Iterator[tuple[int, int]]:
+    """Cut a column into runs of about ``size`` bytes: (first, end)."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(ends // size)) + 1
+    return pairwise([0, *cuts.tolist(), len(texts)] if len(texts) else [])
 
 
 _encoders: dict[str, ChunkEncoder] = {}

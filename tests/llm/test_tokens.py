@@ -5,6 +5,7 @@ import zlib
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from martpulse.llm import packing, token_files, tokens
@@ -42,6 +43,25 @@ def test_full_memory_keeps_chunks_in_use(tokenizer, monkeypatch, name):
         monkeypatch.setattr(encoder, "_all", ChunkEncoder._all.__get__(encoder))
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_columns_are_cut_into_groups(tokenizer, monkeypatch, prose, odd_texts, name):
+    for size, value in {"GROUP_BYTES": 900, "RUN_BYTES": 300, "REMEMBERED": 50, "JOINED": 5, "CALL": 3}.items():
+        monkeypatch.setattr(tokens, size, value)
+    texts = STRANGE + odd_texts + [f"{prose(i, 30 + i)}...\n{i}, don't!" for i in range(30)] + [None]
+    found = ChunkEncoder(tokenizer(name)).encode_all(pa.array(texts)[3:])
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [whole(tokenizer(name), t) for t in texts[3:]]
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_tokenizer_gets_each_word_once_and_nothing_else(tokenizer, monkeypatch, prose, name):
+    encoder, sent = ChunkEncoder(tokenizer(name)), []
+    monkeypatch.setattr(encoder, "_all", lambda texts: sent.extend(texts) or ChunkEncoder._all(encoder, texts))
+    texts = [f"then {prose(i)}" for i in range(12)]
+    for text in texts:
+        encoder.encode(text)
+    assert sorted("".join(sent).split()) == sorted({w for t in texts for w in t.split()})
+
+
 def checksum(ids):
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
