@@ -127,11 +127,11 @@ class ChunkEncoder:
         return [np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _bounding_ids(self) -> np.ndarray:
-        """For each id, whether it ends a word or, if the tokenizer doesn't mark ends, starts with a space or line break."""
+        """For each id, whether it ends a word or, if ends aren't marked, starts with a space or line break."""
         vocabulary = self._tokenizer.get_vocab()
         bounding = np.zeros(max(vocabulary.values()) + 1, bool)
         bounding[[i for token, i in vocabulary.items()
-                  if (token.endswith(self._suffix) if self._suffix else token[0] in "ĠĊ")]] = True
+                  if (token.endswith(self._suffix) if self._suffix else token.startswith(("Ġ", "Ċ")))]] = True
         return bounding
 
     def _encoded(self, chunks: list[str]) -> Runs:
@@ -142,7 +142,8 @@ class ChunkEncoder:
         order, ids, sizes = [], [], []
         for n_words, own in enumerate(kinds):
             between = "" if n_words else f" {MARK}"
-            groups = ([c if c[:1] == "\n" else " " + c for c in map(chunks.__getitem__, g)] for g in batched(own, JOINED))
+            spaced = (chunks[i] if chunks[i][:1] == "\n" else " " + chunks[i] for i in own)
+            groups = map(list, batched(spaced, JOINED))
             calls = (zip(some, self._all([between.join(g) for g in some])) for some in batched(groups, CALL))
             for group, found in chain.from_iterable(calls):
                 shares = self._shares(found, len(group), n_words)
@@ -170,8 +171,10 @@ class ChunkEncoder:
     def _shares(self, ids: np.ndarray, n: int, n_words: int) -> np.ndarray | None:
         """How many of the ids belong to each of ``n`` joined chunks; None if the ids don't tell."""
         if not n_words:
+            if not self._suffix or len(self._mark) != 1:
+                return None
             marks = np.flatnonzero(ids == self._mark[0])
-            return np.diff(marks, prepend=-1, append=len(ids)) - 1 if self._suffix and len(marks) == n - 1 else None
+            return np.diff(marks, prepend=-1, append=len(ids)) - 1 if len(marks) == n - 1 else None
         bounds = np.flatnonzero(self._bounding[ids])
         if len(bounds) != n * n_words or (bounds[-1] != len(ids) - 1 if self._suffix else bounds[0]):
             return None
