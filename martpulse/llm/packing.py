@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from martpulse.llm.frames import written
 from martpulse.llm.tokens import encoder
+from martpulse.session import small_batches
 
 CAPACITY = 1024
 END_ID = 2
@@ -122,7 +123,9 @@ def pack(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id:
     sequence follow each other without gaps. Repeated rows are packed as often as
     they occur.
     """
-    rows = written(pieces(documents, tokenizer, capacity, end_id).withColumn("part", F.spark_partition_id()), "pieces")
+    found = pieces(documents, tokenizer, capacity, end_id).withColumn("part", F.spark_partition_id())
+    with small_batches(documents.sparkSession):
+        rows = written(found, "pieces")
     sizes = written(rows.groupBy("length", "part").count(), "piece-lengths")
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     firsts = sizes.withColumn("first", F.coalesce(F.sum("count").over(before), F.lit(0))).drop("count")

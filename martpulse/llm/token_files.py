@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from martpulse.llm.frames import block_of, block_starts, task_slots
 from martpulse.llm.tokens import encoder
+from martpulse.session import small_batches
 
 END_ID = 2
 #: Payload of a shard; a longer document has a shard of its own.
@@ -152,10 +153,11 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, end_id: i
         if records:
             yield pa.RecordBatch.from_pylist([make_shard(block, part, records)], SHARD_SCHEMA)
 
-    (dealt.mapInArrow(shards, "block int, part int, first_key long, last_key long, n_tokens long, width int, "
-                              "levels array<binary>, keys binary, "
-                              "fingerprints binary, starts binary, payload binary")
-     .write.option("maxRecordsPerFile", SHARDS_PER_FILE).option("compression", "zstd").parquet(path))
+    rows = dealt.mapInArrow(shards, "block int, part int, first_key long, last_key long, n_tokens long, width int, "
+                                    "levels array<binary>, keys binary, "
+                                    "fingerprints binary, starts binary, payload binary")
+    with small_batches(documents.sparkSession):
+        rows.write.option("maxRecordsPerFile", SHARDS_PER_FILE).option("compression", "zstd").parquet(path)
 
 
 def document_ids(shards: DataFrame, doc_id: int) -> np.ndarray | None:

@@ -7,6 +7,9 @@ new: a dictionary of their ids takes most of the work from the tokenizer and
 changes no id. Texts are cut and put together by the column, so only distinct
 chunks are looked up. Texts with runs of white space, which do merge, are encoded
 in one piece.
+
+A worker outlives its tasks and shares the machine with others, so texts come in
+small groups, and memory that a group needed for a moment goes back to the system.
 """
 
 from __future__ import annotations
@@ -26,9 +29,9 @@ IN_ONE_PIECE = rf"\A{SPACE}|{SPACE}{SPACE}"
 #: A word that stands between chunks whose number of words isn't known.
 MARK = "\x01"
 #: Chunks that one worker keeps, besides new ones, when it remembers twice as many.
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 #: Bytes of texts that are cut and looked up together, and of those whose ids are put together at once.
-GROUP_BYTES, RUN_BYTES = 6_000_000, 1_000_000
+GROUP_BYTES, RUN_BYTES = 4_000_000, 1_000_000
 #: New chunks that are encoded as one text, as every text has its cost.
 JOINED = 64
 #: Such texts in one call of the tokenizer.
@@ -86,6 +89,7 @@ class ChunkEncoder:
         offsets = chunks.offsets.to_numpy()
         at, memory = self._looked_up(chunks.flatten())
         del chunks
+        _give_back()
         for first, last in _runs(texts, RUN_BYTES):
             ids, ends = memory.taken(at[offsets[first]:offsets[last]])
             bounds = ends[offsets[first:last + 1] - offsets[first]].tolist()
@@ -181,6 +185,12 @@ class ChunkEncoder:
         return np.diff(bounds[n_words - 1::n_words], prepend=-1) if self._suffix else np.diff(bounds, append=len(ids))
 
 
+def _give_back() -> None:
+    """Return freed memory to the system: that of Arrow's columns, then that of arrays and the tokenizer."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _runs(texts: pa.Array, size: int) -> Iterator[tuple[int, int]]:
     """Cut a column into runs of about ``size`` bytes: (first, end)."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64)

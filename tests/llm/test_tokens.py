@@ -85,6 +85,25 @@ def test_pieces_fill_sequences_without_gaps(docs, tokenizer, prose, odd_texts):
     assert packing.pack(docs([]), path).count() == 0
 
 
+class BatchCounter:
+    """Gives every text as many ids as texts came with it."""
+
+    def encode_all(self, texts):
+        return (bytes(4 * len(texts)) for _ in texts)
+
+
+def test_workers_get_long_texts_in_small_batches(spark, docs, monkeypatch, tmp_path):
+    for module in (packing, token_files):
+        monkeypatch.setattr(module, "encoder", lambda path: BatchCounter())
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before, long = spark.conf.get(key), docs(["word " * 100_000] * 24).coalesce(1)
+    assert all(r["length"] - 1 <= 8 for r in packing.pack(long, "").collect())
+    token_files.write_token_files(long, "", str(tmp_path / "shards"))
+    found = token_files.read_token_files(spark.read.parquet(str(tmp_path / "shards"))).collect()
+    assert len(found) == 24 and all(r["n_tokens"] - 1 <= 8 for r in found)
+    assert spark.conf.get(key) == before
+
+
 def test_fullest_combination_is_the_best_one():
     rng = random.Random(3)
     for _ in range(200):
